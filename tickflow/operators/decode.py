@@ -168,7 +168,8 @@ def classify_messages(
 
     ``reason`` is null for accepted messages. With ``clock="arrival"`` the
     timestamp field is not checked and ``ts`` is the broker timestamp.
-    The original payload stays available as ``value`` (text).
+    The original payload stays available as ``value`` (text), and the
+    parsed event time as ``event_ts`` (null when absent or unparseable).
     """
     if clock not in CLOCKS:
         raise ValueError(f"clock must be one of {CLOCKS}, got {clock!r}")
@@ -180,6 +181,7 @@ def classify_messages(
         arrival.alias("arrival"),
         F.col(text_col).alias("value"),
         *tick_columns(arrival if clock == "arrival" else None),
+        F.col("_tick.event_ts").alias("event_ts"),
         rejection_reason(strict=strict, check_timestamp=clock == "event").alias("reason"),
     )
 
