@@ -42,14 +42,8 @@ def _shortest_scientific(x: Column) -> Column:
     return F.element_at(F.filter(candidates, lambda s: s.try_cast("double") == x), 1)
 
 
-def java_double_text(x: Column) -> Column:
-    """Render a double the way Java's ``String.valueOf(double)`` reads.
-
-    Uses the shortest digits that parse back to the same value, written
-    plain with at least one fractional digit when ``1e-3 <= |x| < 1e7``
-    (``110.0``, ``0.0037``) and as ``d.dddE±n`` otherwise (``1.0E7``,
-    ``1.5E-5``). Null prints as ``null``, like Java string concatenation.
-    """
+def _searched_java_text(x: Column) -> Column:
+    """Java notation built from the shortest ``%.Ne`` digits (the slow path)."""
     sci = _shortest_scientific(x)
     lead = F.regexp_extract(sci, _SCI, 1)
     rest = F.regexp_replace(F.regexp_extract(sci, _SCI, 2), "0+$", "")
@@ -70,12 +64,28 @@ def java_double_text(x: Column) -> Column:
         exp.cast("string"),
     )
     body = F.when((exp >= _PLAIN_MIN_EXP) & (exp <= _PLAIN_MAX_EXP), plain).otherwise(scientific)
-    negative_zero = F.format_string("%s", x).startswith("-")
+    return F.concat(sign, body)
+
+
+def java_double_text(x: Column) -> Column:
+    """Render a double the way Java's ``String.valueOf(double)`` reads.
+
+    Uses the shortest digits that parse back to the same value, written
+    plain with at least one fractional digit when ``1e-3 <= |x| < 1e7``
+    (``110.0``, ``0.0037``) and as ``d.dddE±n`` otherwise (``1.0E7``,
+    ``1.5E-5``). Null prints as ``null``, like Java string concatenation.
+
+    The JVM's own ``Double.toString`` (Spark's cast to string) has exactly
+    this layout and is the shortest form except, on older JVMs, for some
+    values it prints with 16 or more digits, and for subnormals. Only those
+    take the slower search over ``%.Ne`` precisions.
+    """
+    text = x.cast("string")
+    mantissa = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)", 1), r"^[0.]+|\.", "")
+    suspicious = (F.length(mantissa) >= 16) | ((F.abs(x) < F.lit(1e-300)) & (x != 0))
     return (
         F.when(x.isNull(), F.lit("null"))
-        .when(F.isnan(x), F.lit("NaN"))
-        .when(x == F.lit(float("inf")), F.lit("Infinity"))
-        .when(x == F.lit(float("-inf")), F.lit("-Infinity"))
-        .when(x == 0, F.when(negative_zero, F.lit("-0.0")).otherwise(F.lit("0.0")))
-        .otherwise(F.concat(sign, body))
+        .when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))) | (x == 0), text)
+        .when(suspicious, _searched_java_text(x))
+        .otherwise(text)
     )

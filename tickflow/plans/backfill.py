@@ -17,11 +17,40 @@ from pyspark.sql import functions as F
 from tickflow.operators import archive as A
 from tickflow.operators import lines as L
 from tickflow.operators import windows as W
+from tickflow.plans.decoding import FLATTEN_ARCHIVE_TICKS_SQL
 from tickflow.session import run_folder, use_utc
 from tickflow.sources.files import read_tick_files
 from tickflow.sources.tables import table
 
 ANALYSES = ("moving_average", "top_profit", "top_volume")
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+ARCHIVE_BACKFILL_ANALYSES_SQL = f"""
+WITH ticks AS ({FLATTEN_ARCHIVE_TICKS_SQL}),
+sliding AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, ts) - i * INTERVAL 5 MINUTE AS window_start, ticks.*
+  FROM ticks, range(2) r(i)
+),
+per_symbol AS (
+  SELECT window_start, symbol, sum("close") AS sum_close, sum("open") AS sum_open
+  FROM sliding GROUP BY window_start, symbol
+),
+volume AS (
+  SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS window_start, symbol,
+         round(sum(abs(volume)), 6) AS value
+  FROM ticks GROUP BY 1, 2
+)
+SELECT 'moving_average' AS analysis, window_start, window_start + INTERVAL 10 MINUTE AS window_end,
+       symbol, sum_close / 10 AS value
+FROM per_symbol
+UNION ALL
+SELECT 'top_profit', window_start, window_start + INTERVAL 10 MINUTE, symbol, value FROM (
+  SELECT window_start, symbol, round(sum_close - sum_open, 6) + 0.0 AS value FROM per_symbol
+  QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY value DESC, symbol NULLS FIRST) = 1)
+UNION ALL
+SELECT 'top_volume', window_start, window_start + INTERVAL 10 MINUTE, symbol, value FROM volume
+QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY value DESC, symbol NULLS FIRST) = 1
+"""
 RESULT_COLUMNS = ["analysis", "window_start", "window_end", "symbol", "value"]
 
 

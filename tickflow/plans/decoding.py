@@ -15,12 +15,56 @@ from tickflow.operators import lines as L
 from tickflow.session import use_utc
 from tickflow.sources.kafka import message_payloads as payloads
 from tickflow.sources.kafka import subscribe
-from tickflow.sources.tables import TICK_TOPIC, table
+from tickflow.sources.tables import TICK_TOPIC, spread, table
+
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+TOPIC_SCAN_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM tick_messages
+WHERE topic = 'market.ticks'
+"""
+
+MESSAGE_PAYLOADS_SQL = """
+SELECT decode(value) AS value FROM tick_messages WHERE topic = 'market.ticks'
+"""
+
+# Archive rows with their parsed time and first failing rule.
+ARCHIVE_CLASSIFIED_SQL = r"""
+WITH parsed AS (
+  SELECT symbol, "timestamp", priceData IS NULL AS no_price,
+         priceData."close" AS "close", priceData.high AS high, priceData."open" AS "open",
+         priceData.low AS low, priceData.volume AS volume,
+         CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+              THEN try_strptime(substr("timestamp", 1, 19), '%Y-%m-%d %H:%M:%S')
+                   + to_microseconds(CAST(rpad(coalesce(nullif(substr("timestamp", 21), ''), '0'), 6, '0') AS BIGINT))
+         END AS ts
+  FROM tick_archive
+)
+SELECT *,
+  CASE WHEN no_price THEN 'missing_price_data'
+       WHEN "close" IS NULL OR "open" IS NULL OR volume IS NULL THEN 'missing_field'
+       WHEN NOT (isfinite("close") AND isfinite("open") AND isfinite(volume)
+                 AND coalesce(isfinite(high), true) AND coalesce(isfinite(low), true)) THEN 'bad_number'
+       WHEN ts IS NULL THEN 'bad_timestamp'
+  END AS reason
+FROM parsed
+"""
+
+FLATTEN_ARCHIVE_TICKS_SQL = f"""
+SELECT symbol, "timestamp", ts, "close", high, "open", low, volume
+FROM ({ARCHIVE_CLASSIFIED_SQL}) WHERE reason IS NULL
+"""
+
+QUARANTINE_ARCHIVE_ROWS_SQL = f"""
+SELECT symbol, "timestamp", "close", high, "open", low, volume, reason
+FROM ({ARCHIVE_CLASSIFIED_SQL}) WHERE reason IS NOT NULL
+"""
 
 
 def topic_messages(spark: SparkSession, base: str, topic: str = TICK_TOPIC) -> DataFrame:
     use_utc(spark)
-    return subscribe(table(spark, base, "tick_messages"), topic)
+    return spread(subscribe(table(spark, base, "tick_messages"), topic), "partition", "offset")
 
 
 def classified_messages(
@@ -66,7 +110,7 @@ def quarantine_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def classified_lines(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return L.classify_lines(table(spark, base, "tick_lines"))
+    return L.classify_lines(spread(table(spark, base, "tick_lines"), "file", "line_no"))
 
 
 def decode_tick_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,46 @@ from tickflow.sources.kafka import subscribe
 from tickflow.sources.tables import TICK_TOPIC, table
 
 
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+COMMITTED_POSITIONS_SQL = """
+SELECT group_id, topic, "partition", "offset", commit_ts
+FROM offset_commits
+QUALIFY row_number() OVER (
+  PARTITION BY group_id, topic, "partition" ORDER BY commit_ts DESC, "offset" DESC) = 1
+"""
+
+_RESUME_POSITIONS_SQL = f"""
+WITH latest AS ({COMMITTED_POSITIONS_SQL}),
+ranges AS (
+  SELECT topic, "partition", min("offset") AS lo, max("offset") AS hi
+  FROM tick_messages GROUP BY topic, "partition"
+),
+keys AS (
+  SELECT g.group_id, r.topic, r."partition", r.lo, r.hi
+  FROM (SELECT DISTINCT group_id, topic FROM offset_commits) g JOIN ranges r USING (topic)
+)
+SELECT k.group_id, k.topic, k."partition",
+       CASE WHEN l."offset" BETWEEN k.lo AND k.hi + 1 THEN l."offset" END AS position
+FROM keys k LEFT JOIN latest l USING (group_id, topic, "partition")
+"""
+
+RESUME_BACKLOG_COUNTS_SQL = f"""
+SELECT p.group_id, p.topic, p."partition", p.position,
+       (SELECT count(*) FROM tick_messages m
+        WHERE m.topic = p.topic AND m."partition" = p."partition"
+          AND p.position IS NOT NULL AND m."offset" >= p.position) AS backlog
+FROM ({_RESUME_POSITIONS_SQL}) p
+"""
+
+CONSUMER_RESUME_BACKLOG_SQL = f"""
+SELECT m.key, m.value, m.topic, m."partition", m."offset", m."timestamp", m.timestampType
+FROM tick_messages m
+JOIN ({_RESUME_POSITIONS_SQL}) p
+  ON m.topic = p.topic AND m."partition" = p."partition" AND m."offset" >= p.position
+WHERE p.group_id = 'tick-audit' AND m.topic = 'market.ticks'
+"""
+
+
 def committed_positions(spark: SparkSession, base: str) -> DataFrame:
     """Current committed position of every group, topic and partition."""
     use_utc(spark)

@@ -14,3 +14,17 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large table arrives as many file splits and is left alone (no
+    shuffle). A table stored as one unsplittable file would otherwise be
+    parsed by a single task; spreading it on its record key keeps the
+    costly per-row decoding parallel and the partitioning deterministic.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
