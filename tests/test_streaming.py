@@ -84,3 +84,52 @@ def test_counted_windows_reproduce_the_scenario(spark):
     got = {(ref.as_utc(r["window_start"]).strftime("%H:%M"), r["symbol"], r["profit"]) for r in top.collect()}
     assert ("00:05", "ETH", 90.0) in got
     assert ("00:00", "BTC", 25.0) in got
+
+
+def _replay_brute_force(ticks, batch_of, delay_us, length, slide, value):
+    """Walk the batches in order, keeping (tick, window) pairs whose window ends after the watermark."""
+    from collections import defaultdict
+
+    by_batch = defaultdict(list)
+    for t in ticks:
+        by_batch[batch_of(t)].append(t)
+    sums, latest = defaultdict(float), None
+    for b in sorted(by_batch):
+        mark = None if latest is None else latest - delay_us
+        for t in by_batch[b]:
+            for start in ref.window_starts(t["ts"], length, slide):
+                if mark is None or start + length * 60_000_000 > mark:
+                    sums[(start, t["symbol"])] += value(t)
+        top = max(ref.micros(t["ts"]) for t in by_batch[b])
+        latest = top if latest is None else max(latest, top)
+    return sums
+
+
+def test_minute_batch_replay_matches_brute_force(spark, small):
+    from tickflow.plans import analyses, late
+
+    ticks = [dict(r.asDict(), ts=ref.as_utc(r["ts"])) for r in analyses.event_ticks(spark, small).collect()]
+    def minute(t):
+        return ref.micros(ref.as_utc(t["arrival"])) // 60_000_000
+
+    sums = _replay_brute_force(ticks, minute, 600_000_000, 10, 5, lambda t: t["close"])
+    got = {
+        (ref.micros(ref.as_utc(r["window_start"])), r["symbol"]): r["avg_close"]
+        for r in late.stream_moving_average_late(spark, small).collect()
+    }
+    assert set(got) == set(sums)
+    for k, v in sums.items():
+        assert abs(got[k] - v / 10) <= 1e-9 * abs(v) + 1e-12
+
+
+def test_file_batch_replay_matches_brute_force(spark, small):
+    from tickflow.plans import decoding, late
+
+    ticks = [dict(r.asDict(), ts=ref.as_utc(r["ts"])) for r in decoding.decode_tick_lines(spark, small).collect()]
+    sums = _replay_brute_force(ticks, lambda t: t["file"], 600_000_000, 10, 10, lambda t: abs(t["volume"]))
+    best = ref.leaders({k: ref.round6(v) for k, v in sums.items()})
+    got = late.file_stream_top_volume(spark, small).collect()
+    assert len(got) == len(best)
+    for r in got:
+        w = ref.micros(ref.as_utc(r["window_start"]))
+        assert abs(r["volume"] - best[w][1]) <= 2e-6

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 GROUP_KEY = ["group_id", "topic", "partition"]
 
+# Most group positions (one row per consumer group and topic partition) that
+# are broadcast to the message scan.
+MAX_BROADCAST_POSITIONS = 1_000_000
+
 
 def committed_positions(commits: DataFrame) -> DataFrame:
     """Latest commit per group, topic and partition (an invalid offset is kept)."""
@@ -68,6 +72,11 @@ def backlog_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
     p = positions.where(F.col("position").isNotNull()).select(
         "group_id", F.col("topic").alias("_t"), F.col("partition").alias("_p"), "position"
     )
+    # Topic partitions are few and one may hold a third of all messages, so a
+    # shuffle join on them would land that third in one task. The positions
+    # are broadcast instead, once their (small) row count is checked.
+    if p.count() <= MAX_BROADCAST_POSITIONS:
+        p = F.broadcast(p)
     cond = (
         (F.col("topic") == F.col("_t"))
         & (F.col("partition") == F.col("_p"))

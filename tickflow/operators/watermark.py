@@ -48,6 +48,39 @@ def watermark_per_batch(
     return prior.select(batch, (F.col("_prior") - F.expr(f"INTERVAL {delay}")).alias("watermark"))
 
 
+def counted_window_sums(
+    ticks: DataFrame,
+    windows: Windows,
+    batch: str,
+    delay: str,
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Per window and symbol, the sums over the ticks a live watermarked query counts.
+
+    Ticks are first reduced to per (batch, window, symbol) sums together
+    with each group's largest ``ts``. Both the watermarks and the kept sums
+    are then derived from that one aggregate, whose shuffle Spark reuses, so
+    the input is read and decoded once.
+    Columns: ``window``, ``symbol``, ``n_ticks``, ``sum_open``, ``sum_close``,
+    ``sum_volume``, ``sum_abs_volume``.
+    """
+    per_batch = windowed(ticks, windows).groupBy(batch, "window", "symbol").agg(
+        F.count(F.lit(1)).alias("n_ticks"),
+        F.sum("open").alias("sum_open"),
+        F.sum("close").alias("sum_close"),
+        F.sum("volume").alias("sum_volume"),
+        F.sum(F.abs("volume")).alias("sum_abs_volume"),
+        F.max("ts").alias("ts"),
+    )
+    marks = watermark_per_batch(per_batch, batch, delay, bucket)
+    kept = per_batch.join(marks, batch, "left").where(
+        F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark"))
+    )
+    return kept.groupBy("window", "symbol").agg(
+        *[F.sum(c).alias(c) for c in ("n_ticks", "sum_open", "sum_close", "sum_volume", "sum_abs_volume")]
+    )
+
+
 def counted_windows(
     ticks: DataFrame,
     windows: Windows,

@@ -11,11 +11,11 @@ same analyses live.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import windows as W
-from tickflow.operators.watermark import counted_windows
+from tickflow.operators.watermark import counted_window_sums
 from tickflow.plans.analyses import event_ticks
 from tickflow.plans.decoding import decode_tick_lines
 
@@ -23,6 +23,11 @@ BATCH = "1 minute"
 DELAY = "10 minutes"
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC day holding ``ts``, as epoch seconds (order-preserving bucket)."""
+    return F.floor(F.unix_seconds(ts) / F.lit(86400))
+
+
 def arrival_batches(ticks: DataFrame, batch: str = BATCH) -> DataFrame:
     """Tag each tick with the micro-batch that read it: broker time floored to ``batch``."""
     return ticks.withColumn("batch", F.window("arrival", batch).start)
@@ -30,22 +35,32 @@ def arrival_batches(ticks: DataFrame, batch: str = BATCH) -> DataFrame:
 
 def counted(spark: SparkSession, base: str, windows: W.Windows, delay: str = DELAY) -> DataFrame:
     ticks = arrival_batches(event_ticks(spark, base))
-    day = F.window("batch", "1 day").start
-    return counted_windows(ticks, windows, "batch", delay, bucket=day)
+    return counted_window_sums(ticks, windows, "batch", delay, bucket=utc_day(F.col("batch")))
+
+
+def moving_average_of(sums: DataFrame) -> DataFrame:
+    return W.flatten(sums.select("window", "symbol", (F.col("sum_close") / F.lit(10.0)).alias("avg_close")))
+
+
+def top_profit_of(sums: DataFrame) -> DataFrame:
+    profit = (F.col("sum_close") - F.col("sum_open") + F.lit(0.0)).alias("profit")
+    return W.window_leader(sums.select("window", "symbol", profit), "profit")
+
+
+def top_volume_of(sums: DataFrame) -> DataFrame:
+    return W.window_leader(sums.select("window", "symbol", F.col("sum_abs_volume").alias("volume")), "volume")
 
 
 def stream_moving_average_late(spark: SparkSession, base: str) -> DataFrame:
-    return W.moving_average(counted(spark, base, W.SLIDING), W.SLIDING, pre_windowed=True)
+    return moving_average_of(counted(spark, base, W.SLIDING))
 
 
 def stream_top_profit_late(spark: SparkSession, base: str) -> DataFrame:
-    per_symbol = W.window_profit(counted(spark, base, W.SLIDING), W.SLIDING, pre_windowed=True)
-    return W.window_leader(per_symbol, "profit")
+    return top_profit_of(counted(spark, base, W.SLIDING))
 
 
 def stream_top_volume_late(spark: SparkSession, base: str) -> DataFrame:
-    per_symbol = W.window_volume(counted(spark, base, W.TUMBLING), W.TUMBLING, pre_windowed=True)
-    return W.window_leader(per_symbol, "volume")
+    return top_volume_of(counted(spark, base, W.TUMBLING))
 
 
 # Dropped JSON-lines files, one file per micro-batch in file-name order -------
@@ -54,23 +69,21 @@ FILE_DELAY = "10 minutes"
 
 
 def file_counted(spark: SparkSession, base: str, windows: W.Windows) -> DataFrame:
-    """Line ticks expanded to the windows a one-file-per-batch stream counts them in.
+    """Sums over the line ticks a one-file-per-batch stream counts.
 
     The per-file summary (one row per file, i.e. per micro-batch) is ordered
     in a single window; it is as small as the number of files.
     """
-    return counted_windows(decode_tick_lines(spark, base), windows, "file", FILE_DELAY)
+    return counted_window_sums(decode_tick_lines(spark, base), windows, "file", FILE_DELAY)
 
 
 def file_stream_moving_average(spark: SparkSession, base: str) -> DataFrame:
-    return W.moving_average(file_counted(spark, base, W.SLIDING), W.SLIDING, pre_windowed=True)
+    return moving_average_of(file_counted(spark, base, W.SLIDING))
 
 
 def file_stream_top_profit(spark: SparkSession, base: str) -> DataFrame:
-    per_symbol = W.window_profit(file_counted(spark, base, W.SLIDING), W.SLIDING, pre_windowed=True)
-    return W.window_leader(per_symbol, "profit")
+    return top_profit_of(file_counted(spark, base, W.SLIDING))
 
 
 def file_stream_top_volume(spark: SparkSession, base: str) -> DataFrame:
-    per_symbol = W.window_volume(file_counted(spark, base, W.TUMBLING), W.TUMBLING, pre_windowed=True)
-    return W.window_leader(per_symbol, "volume")
+    return top_volume_of(file_counted(spark, base, W.TUMBLING))

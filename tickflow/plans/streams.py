@@ -14,7 +14,9 @@ from tickflow.schema import MESSAGE_SCHEMA
 from tickflow.session import run_folder, use_utc
 from tickflow.sources.kafka import subscribe
 from tickflow.sources.tables import TICK_TOPIC
+from tickflow.operators import windows as W
 from tickflow.streaming import app
+from tickflow.streaming.live import run_processing_clock_reports
 
 EVENT_DELAY = "36 hours"
 
@@ -102,3 +104,22 @@ def live_batch_preview(spark: SparkSession, base: str) -> DataFrame:
     """The preview the live job prints: first ten ticks of every arrival minute."""
     run = app.run_app_to_end(spark, lambda: topic_stream(spark, base), analyses=(), preview=True)
     return app.read_preview(spark, run)
+
+
+# Short wall-clock windows so a run closes several of them within seconds.
+DEMO_WINDOWS = {
+    "moving_average": W.Windows("4 seconds", "2 seconds"),
+    "top_profit": W.Windows("4 seconds", "2 seconds"),
+    "top_volume": W.Windows("4 seconds", "4 seconds"),
+}
+
+
+def live_processing_clock_reports(spark: SparkSession, base: str, seconds: float = 20.0) -> DataFrame:
+    """The original live mode over the stored topic, on the job's own clock.
+
+    Window lengths are scaled from minutes to seconds so that a short run
+    closes and reports windows; the reports depend on when the run happens.
+    """
+    return run_processing_clock_reports(
+        spark, lambda: topic_stream(spark, base), seconds, trigger="1 second", windows=DEMO_WINDOWS
+    )

@@ -52,5 +52,5 @@ def file_stream_analysis(
         return [rejects, out]
 
     with stream_settings(spark, state_partitions):
-        run_until_closed(spark, start, f"{run}/heartbeats")
+        run_until_closed(spark, start, f"{run}/heartbeats", heartbeat_runs=2)
     return spark.read.parquet(f"{run}/out")

@@ -117,19 +117,25 @@ def top_volume_stream(ticks: DataFrame, delay: str, windows: W.Windows = W.TUMBL
     return W.window_leader(_real(agg), "volume")
 
 
-def analysis_stream(ticks: DataFrame, analysis: str, delay: str) -> DataFrame:
+def analysis_stream(
+    ticks: DataFrame, analysis: str, delay: str, windows: W.Windows | None = None
+) -> DataFrame:
     """One of the three analyses on a (heartbeat-carrying) tick stream."""
     builders = {
         "moving_average": moving_average_stream,
         "top_profit": top_profit_stream,
         "top_volume": top_volume_stream,
     }
-    return builders[analysis](ticks, delay)
+    if windows is None:
+        return builders[analysis](ticks, delay)
+    return builders[analysis](ticks, delay, windows)
 
 
-def report_stream(ticks: DataFrame, analysis: str, delay: str) -> DataFrame:
+def report_stream(
+    ticks: DataFrame, analysis: str, delay: str, windows: W.Windows | None = None
+) -> DataFrame:
     """An analysis stream turned into its report lines."""
-    rows = analysis_stream(ticks, analysis, delay)
+    rows = analysis_stream(ticks, analysis, delay, windows)
     reporters = {
         "moving_average": report_moving_average,
         "top_profit": report_top_profit,

@@ -76,19 +76,27 @@ def drop_heartbeat(spark: SparkSession, folder: str, at: dt.datetime = END_OF_IN
 
 
 def run_until_closed(
-    spark: SparkSession, start: Callable[[], list[StreamingQuery]], heartbeat_folder: str
+    spark: SparkSession,
+    start: Callable[[], list[StreamingQuery]],
+    heartbeat_folder: str,
+    heartbeat_runs: int | None = None,
 ) -> None:
     """Drain the input, then close every window with end-of-input heartbeats.
 
     ``start`` (re)starts the queries on their checkpoints with an
     ``availableNow`` trigger. The first run reads all available input; a
-    heartbeat then moves the watermark past every window, and one more
-    heartbeat run lets the queries emit the windows that it closed. Each run
-    is a restart on the same checkpoints, so no window is lost or repeated.
-    The checkpoints must not be reused for live data afterwards.
+    heartbeat run then moves the watermark past every window, and the
+    trailing batch without data that Spark runs after it emits them. With
+    those batches turned off, a second heartbeat run does that instead
+    (``heartbeat_runs`` defaults to whichever applies). Each run is a
+    restart on the same checkpoints, so no window is lost or repeated. The
+    checkpoints must not be reused for live data afterwards.
     """
+    if heartbeat_runs is None:
+        enabled = spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled", "true")
+        heartbeat_runs = 1 if enabled == "true" else 2
     await_all(start())
-    for second in (0, 1):
+    for second in range(heartbeat_runs):
         drop_heartbeat(spark, heartbeat_folder, END_OF_INPUT + dt.timedelta(seconds=second))
         await_all(start())
 
