@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference as ref
+from tests import brute_force as ref
 from tickflow.operators import archive as A
 from tickflow.operators import decode as D
 from tickflow.operators import lines as L
@@ -132,7 +132,7 @@ def test_fail_fast(spark):
         bad.count()
 
 
-def _check_against_reference(spark, base):
+def _check_against_brute_force(spark, base):
     messages = table(spark, base, "tick_messages").where(F.col("topic") == "market.ticks")
     for clock in ("event", "arrival"):
         classified = D.classify_messages(messages, clock=clock).collect()
@@ -146,12 +146,12 @@ def _check_against_reference(spark, base):
                     assert ref.as_utc(r["ts"]) == fields["ts"]
 
 
-def test_messages_match_reference(spark, small):
-    _check_against_reference(spark, small)
+def test_messages_match_brute_force(spark, small):
+    _check_against_brute_force(spark, small)
 
 
-def test_odd_messages_match_reference(spark, odd):
-    _check_against_reference(spark, odd)
+def test_odd_messages_match_brute_force(spark, odd):
+    _check_against_brute_force(spark, odd)
 
 
 def test_accepted_and_rejected_partition_the_topic(spark, small):
@@ -164,7 +164,7 @@ def test_accepted_and_rejected_partition_the_topic(spark, small):
     assert acc.intersect(rej).count() == 0
 
 
-def test_lines_match_reference(spark, small):
+def test_lines_match_brute_force(spark, small):
     lines = table(spark, small, "tick_lines").collect()
     got = {(r["file"], r["line_no"]): r for r in L.classify_lines(table(spark, small, "tick_lines")).collect()}
     for line in lines:
@@ -180,7 +180,7 @@ def test_lines_match_reference(spark, small):
             assert ref.as_utc(got[key]["ts"]) == fields["ts"]
 
 
-def test_archive_matches_reference(spark, odd):
+def test_archive_matches_brute_force(spark, odd):
     rows = table(spark, odd, "tick_archive").collect()
     got = A.classify_archive(table(spark, odd, "tick_archive")).collect()
     assert len(got) == len(rows)

@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference SQL over the same stored tables."""
+"""Jobs against their DuckDB statements over the same stored tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from tests import reference as ref
+from tests import brute_force as ref
 from tickflow.plans import backfill, decoding, offsets
 
 TABLES = ("tick_messages", "tick_lines", "tick_archive", "offset_commits")

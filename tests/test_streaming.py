@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tests import reference as ref
+from tests import brute_force as ref
 from tests.test_windows import golden_ticks
 from tickflow.operators import windows as W
 from tickflow.operators.watermark import counted_windows

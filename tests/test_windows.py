@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference as ref
+from tests import brute_force as ref
 from tickflow.operators import windows as W
 from tickflow.plans import analyses
 from tickflow.streaming.jobs import FLAT_TICK_SCHEMA

@@ -203,8 +203,7 @@ def quarantined(classified: DataFrame) -> DataFrame:
 def fail_on_reject(classified: DataFrame) -> DataFrame:
     """Accepted ticks, but raise an error as soon as any message is rejected.
 
-    This is the strict binding of the original application: one bad record
-    stops the job. The error is raised inside the tasks, so nothing is
+    This is the strict binding mode: one bad record stops the job. The error is raised inside the tasks, so nothing is
     returned (or written) for a topic with a bad message.
     """
     message = F.concat(

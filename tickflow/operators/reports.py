@@ -1,7 +1,7 @@
 """Text output: tick rendering, batch previews and report lines.
 
-The wording is the original application's console output, kept character for
-character so existing log scrapers keep working. Numbers are written as Java
+The wording is fixed character for character, so log scrapers that read the
+reports keep working. Numbers are written as Java
 doubles (see :func:`tickflow.functions.numbers.java_double_text`).
 """
 

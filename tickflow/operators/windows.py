@@ -10,8 +10,8 @@ All sums come from one partial + final hash aggregation keyed by window and
 symbol, so a hot symbol is pre-aggregated on the map side before the shuffle.
 The per-window leader is a second aggregation over those (small) rows that
 takes ``min(struct(-measure, symbol, measure))``: largest measure first, ties
-to the smallest symbol with null first. It is also partial + final, works on
-append-mode streams, and never sorts a window's rows.
+to the smallest symbol with null first. It is also partial + final and works
+on append-mode streams; no window's rows are gathered in one task.
 """
 
 from __future__ import annotations
@@ -121,7 +121,7 @@ def window_open_close_sums(
 def moving_average(
     ticks: DataFrame, windows: Windows = SLIDING, divisor: float | None = 10.0, pre_windowed: bool = False
 ) -> DataFrame:
-    """Sum of close divided by a fixed ``divisor`` (10), as originally defined.
+    """Sum of close divided by a fixed ``divisor`` (10): the reported moving average.
 
     That equals the mean only for windows holding exactly ``divisor`` ticks;
     ``divisor=None`` gives the true mean instead (see :func:`moving_mean`).
@@ -155,10 +155,10 @@ def window_volume(ticks: DataFrame, windows: Windows = TUMBLING, pre_windowed: b
 def window_volume_single_sign(
     ticks: DataFrame, windows: Windows = TUMBLING, pre_windowed: bool = False
 ) -> DataFrame:
-    """Volume as the original reducer computed it: a lone tick keeps its sign.
+    """Volume from a pairwise merge of absolute values: a lone tick keeps its sign.
 
-    The pairwise reducer applied ``abs`` only when merging two ticks, so a
-    symbol with exactly one tick in the window reported its signed volume.
+    ``abs`` applies only when two ticks are merged, so a symbol with exactly
+    one tick in the window reports its signed volume.
     """
     out = window_aggregate(
         ticks,

@@ -1,7 +1,7 @@
 """The three analyses, their building blocks and their text reports, as batch jobs.
 
 Event-clock jobs window decoded topic ticks on their own ``ts``; arrival-clock
-jobs on the broker timestamp, as the original live application did; history
+jobs on the broker timestamp, as a live job sees the ticks arrive; history
 jobs on the archive and the topic together, so windows across the hand-over
 are complete.
 """

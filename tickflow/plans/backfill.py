@@ -24,7 +24,7 @@ from tickflow.sources.tables import table
 
 ANALYSES = ("moving_average", "top_profit", "top_volume")
 
-# Reference SQL (DuckDB) over the stored tables, used by the tests.
+# The same results as DuckDB SQL over the stored tables, checked by the tests.
 ARCHIVE_BACKFILL_ANALYSES_SQL = f"""
 WITH ticks AS ({FLATTEN_ARCHIVE_TICKS_SQL}),
 sliding AS (

@@ -18,7 +18,7 @@ from tickflow.sources.kafka import subscribe
 from tickflow.sources.tables import TICK_TOPIC, spread, table
 
 
-# Reference SQL (DuckDB) over the stored tables, used by the tests.
+# The same results as DuckDB SQL over the stored tables, checked by the tests.
 TOPIC_SCAN_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
 FROM tick_messages

@@ -11,7 +11,7 @@ from tickflow.sources.kafka import subscribe
 from tickflow.sources.tables import TICK_TOPIC, table
 
 
-# Reference SQL (DuckDB) over the stored tables, used by the tests.
+# The same results as DuckDB SQL over the stored tables, checked by the tests.
 COMMITTED_POSITIONS_SQL = """
 SELECT group_id, topic, "partition", "offset", commit_ts
 FROM offset_commits

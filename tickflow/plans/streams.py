@@ -115,7 +115,7 @@ DEMO_WINDOWS = {
 
 
 def live_processing_clock_reports(spark: SparkSession, base: str, seconds: float = 20.0) -> DataFrame:
-    """The original live mode over the stored topic, on the job's own clock.
+    """The wall-clock live mode over the stored topic, on the job's own clock.
 
     Window lengths are scaled from minutes to seconds so that a short run
     closes and reports windows; the reports depend on when the run happens.

@@ -65,7 +65,7 @@ def rate_heartbeats(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
 
 
 def with_processing_clock(ticks: DataFrame, interval: str = "1 minute") -> DataFrame:
-    """Stamp ticks with the micro-batch they were read in, as the original job did.
+    """Stamp ticks with the micro-batch they were read in (the processing clock).
 
     A batch that runs at ``T`` holds what arrived during the interval before
     it, so it is stamped ``floor(T, interval) - interval``.

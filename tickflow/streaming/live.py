@@ -1,4 +1,4 @@
-"""The original live mode: windows on the running job's own clock.
+"""The processing-clock live mode: windows on the running job's own clock.
 
 Each tick is stamped with the micro-batch that read it (see
 :func:`tickflow.streaming.jobs.with_processing_clock`), and a ``rate``
@@ -21,7 +21,7 @@ from tickflow.streaming.app import make_dirs
 from tickflow.streaming.jobs import ANALYSES, rate_heartbeats, report_stream, with_heartbeats, with_processing_clock
 from tickflow.streaming.runner import start_file_sink
 
-# Durations of the original job: one-minute batches, 10-minute windows.
+# Default durations: one-minute batches, 10-minute windows.
 LIVE_WINDOWS = {
     "moving_average": Windows("10 minutes", "5 minutes"),
     "top_profit": Windows("10 minutes", "5 minutes"),
