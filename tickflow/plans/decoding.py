@@ -64,13 +64,19 @@ FROM ({ARCHIVE_CLASSIFIED_SQL}) WHERE reason IS NOT NULL
 
 def topic_messages(spark: SparkSession, base: str, topic: str = TICK_TOPIC) -> DataFrame:
     use_utc(spark)
-    return spread(subscribe(table(spark, base, "tick_messages"), topic), "partition", "offset")
+    return subscribe(table(spark, base, "tick_messages"), topic)
 
 
 def classified_messages(
     spark: SparkSession, base: str, strict: bool = True, clock: str = "event", topic: str = TICK_TOPIC
 ) -> DataFrame:
-    return D.classify_messages(topic_messages(spark, base, topic), strict=strict, clock=clock)
+    """Every message of the topic with its decoded fields and rejection reason.
+
+    Parsing is the costly step, so a topic stored as a single file is
+    spread over the cluster first (see :func:`tickflow.sources.tables.spread`).
+    """
+    messages = spread(topic_messages(spark, base, topic), "partition", "offset")
+    return D.classify_messages(messages, strict=strict, clock=clock)
 
 
 def topic_scan(spark: SparkSession, base: str) -> DataFrame:
