@@ -5,7 +5,8 @@ Layout of one application run under its folder ``<run>``::
     <run>/ingest/           staged decode of the topic (file sink), partitioned by
                             outcome=accepted / outcome=quarantine
     <run>/preview/          first ten ticks of every one-minute arrival batch
-    <run>/reports/<name>/   report lines of each analysis (file sink)
+    <run>/reports/<name>/   report rows of each analysis, one folder per batch
+    <run>/report_text/<name>/  the same lines as plain text
     <run>/heartbeats/       end-of-input heartbeats (see tickflow.streaming.jobs)
     <run>/checkpoints/<q>/  one checkpoint per query
 
@@ -151,6 +152,36 @@ def spark_read(like: DataFrame, path: str) -> DataFrame:
     return like.sparkSession.read.parquet(path)
 
 
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+
+def report_handler(run: str, name: str) -> Callable[[DataFrame, int], None]:
+    """Write a report batch as a table and as plain text lines.
+
+    Both writes go to folders named by the batch id and overwrite them, so
+    a batch replayed after a failure replaces its own output.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.write.mode("overwrite").parquet(f"{run}/reports/{name}/batch-{batch_id:09d}")
+            batch.select("line").write.mode("overwrite").text(
+                f"{run}/report_text/{name}/batch-{batch_id:09d}"
+            )
+        finally:
+            batch.unpersist()
+
+    return handle
+
+
 def start_outputs(
     spark: SparkSession,
     run: str,
@@ -178,18 +209,17 @@ def start_outputs(
         ticks = with_heartbeats(staged_ticks(read_staged(spark, run), clock), beats)
         lines = report_stream(ticks, name, delay)
         queries.append(
-            start_file_sink(
-                lines, f"{run}/reports/{name}", f"{run}/checkpoints/{name}", trigger=trigger
-            )
+            start_batches(lines, report_handler(run, name), f"{run}/checkpoints/{name}", trigger)
         )
     return queries
 
 
 def read_reports(spark: SparkSession, run: str, analyses: tuple[str, ...] = ANALYSES) -> DataFrame:
     parts = [
-        spark.read.parquet(f"{run}/reports/{name}").select(
-            F.lit(name).alias("analysis"), "window_start", "window_end", "symbol", "line"
-        )
+        spark.read.schema(REPORT_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .parquet(f"{run}/reports/{name}")
+        .select(F.lit(name).alias("analysis"), "window_start", "window_end", "symbol", "line")
         for name in analyses
     ]
     out = parts[0]
@@ -205,7 +235,7 @@ def read_preview(spark: SparkSession, run: str) -> DataFrame:
 
 
 def prepare_run(spark: SparkSession, run: str) -> None:
-    for sub in ("ingest", "heartbeats", "reports", "preview"):
+    for sub in ("ingest", "heartbeats", "reports", "report_text", "preview"):
         make_dirs(spark, f"{run}/{sub}")
 
 
