@@ -188,7 +188,7 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     Rows without doc_id stay.
     """
     copies = near_duplicates(documents).where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(copies.hint("merge"), "doc_id", "left_anti").select(*documents.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -117,8 +117,9 @@ def judge_quality(documents: DataFrame, labels: DataFrame, quantiles: tuple[floa
     nothing is rejected. The new columns replace columns of these names.
     """
     spark = documents.sparkSession
+    # Trusted ids are as many as documents: never sent to every executor.
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    trusted = stored(documents.where("text <> ''").select("doc_id", "text", "lang").join(good, "doc_id", "left_semi"), "trusted-texts")
+    trusted = stored(documents.where("text <> ''").select("doc_id", "text", "lang").join(good.hint("merge"), "doc_id", "left_semi"), "trusted-texts")
     model = spark.sparkContext.broadcast(log_probabilities(count_grams(trusted)))
     scores = trusted.select("lang", perplexity("text", model).alias("perplexity"))
     spans = F.percentile_approx("perplexity", F.lit(list(quantiles)), F.lit(10_000))
