@@ -89,10 +89,10 @@ def fingerprint(text: F.Column | str, terms: Broadcast) -> F.Column:
     have the fingerprint of no terms.
     """
 
-    @F.pandas_udf("string")
-    def compute(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def compute(texts: pa.Array) -> pa.Array:
         known, out = terms.value, []
-        for first, end, data, offsets in blocks(pa.array(texts, pa.string())):
+        for first, end, data, offsets in blocks(texts):
             words, rows = word_hashes(data, offsets, ALPHANUMERIC)
             at = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
             inside = known[at] == words if len(known) else np.zeros(len(words), bool)
@@ -100,7 +100,7 @@ def fingerprint(text: F.Column | str, terms: Broadcast) -> F.Column:
                 own = words[rows[i] : rows[i + 1]]
                 band = own[inside[rows[i] : rows[i + 1]]]
                 out.append(base64.b64encode(subset_hashes(np.unique(band if len(band) else own)).tobytes()).decode())
-        return pd.Series(out, dtype=object)
+        return pa.array(out, pa.string())
 
     return compute(F.coalesce(text, F.lit("")))
 
