@@ -6,12 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Decimal notation, or the words JSON writers use for what is no finite number.
+_NUMBER = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)\s*\z"
+
+
 def to_double(text: Column) -> Column:
     """The double a JSON price denotes: a number, or a string holding one.
 
-    Non-numeric text such as ``''``, ``'abc'`` or ``'true'`` gives null.
+    Non-numeric text such as ``''``, ``'abc'`` or ``'true'`` gives null, as do
+    Java's own notations (``1.5d``, ``0x1p3``).
     """
-    return text.try_cast("double")
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def is_finite(x: Column) -> Column:

@@ -6,29 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Event time text: a date, one space, a time, and an optional 1-6 digit fraction.
-TICK_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$"
+TICK_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def parse_tick_time(text: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss[.f{1,6}]`` as a UTC instant, else null.
 
-    Built from the text's own fields with ``try_make_timestamp(..., 'UTC')``,
-    so the result does not depend on the session time zone. Impossible
-    dates and times (Feb 30, hour 24, minute 61, second 60) give null.
+    The zone is part of the parsed text, so the result does not depend on the
+    session time zone. Impossible dates and times (Feb 30, hour 24, minute 61,
+    second 60) give null.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TICK_TIME_PATTERN, i)
-
-    matches = text.rlike(TICK_TIME_PATTERN)
-    fraction = F.rpad(F.coalesce(F.nullif(part(7), F.lit("")), F.lit("0")), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), fraction).cast("decimal(8,6)")
-    made = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds,
-        F.lit("UTC"),
-    )
-    return F.when(matches & (part(6).cast("int") < 60), made)
+    return F.when(text.rlike(TICK_TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))

@@ -35,7 +35,10 @@ _TOP_TEXT = T.StructType(
     [T.StructField(k, T.StringType()) for k in S.TOP_KEYS]
     + [T.StructField(_CORRUPT, T.StringType())]
 )
-_PRICE_TEXT = T.StructType([T.StructField(k, T.StringType()) for k in S.PRICE_KEYS])
+# A priceData that is no object, such as text holding one, reads as null here.
+_PRICE_OBJECT = T.StructType(
+    [T.StructField("priceData", T.StructType([T.StructField(k, T.StringType()) for k in S.PRICE_KEYS]))]
+)
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
@@ -81,13 +84,13 @@ def parse_tick_text(df: DataFrame, text_col: str = "value") -> DataFrame:
             F.regexp_replace(text, _JSON_WS, "").alias("_trimmed"),
             F.json_object_keys(text).alias("_keys"),
             F.from_json(text, _TOP_TEXT, _JSON_OPTIONS).alias("_top"),
+            F.from_json(text, _PRICE_OBJECT, _JSON_OPTIONS)["priceData"].alias("_price"),
         ],
     )
     second = _once(
         first,
         [
             F.json_object_keys("_top.priceData").alias("_price_keys"),
-            F.from_json("_top.priceData", _PRICE_TEXT, _JSON_OPTIONS).alias("_price"),
             parse_tick_time(F.col("_top.timestamp")).alias("_event_ts"),
         ],
     )
@@ -109,7 +112,7 @@ def rejection_reason(strict: bool = True, check_timestamp: bool = True) -> Colum
     """The first failing rule for a row prepared by :func:`parse_tick_text`."""
     t = F.col("_tick")
     top, price = t["top"], t["price"]
-    keys, price_keys = t["keys"], t["price_keys"]
+    keys, price_keys = t["keys"], F.when(price.isNotNull(), t["price_keys"])
 
     null_message = t["text"].isNull() | t["trimmed"].isin("", "null")
     malformed = keys.isNull() | top[_CORRUPT].isNotNull()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickflow.schema import MESSAGE_SCHEMA
 from tickflow.session import run_folder, use_utc
 from tickflow.sources.kafka import subscribe
-from tickflow.sources.tables import TICK_TOPIC
+from tickflow.sources.tables import TICK_TOPIC, table_path
 from tickflow.operators import windows as W
 from tickflow.streaming import app
 from tickflow.streaming.live import run_processing_clock_reports
@@ -22,13 +22,18 @@ EVENT_DELAY = "36 hours"
 
 
 def topic_stream(spark: SparkSession, base: str, topic: str = TICK_TOPIC) -> DataFrame:
-    """The stored ``tick_messages`` table of ``base`` as a stream of one topic."""
+    """The stored ``tick_messages`` table of ``base`` as a stream of one topic.
+
+    The table is a single file or a folder of part files; a missing one fails.
+    """
     use_utc(spark)
-    stream = (
-        spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("pathGlobFilter", "tick_messages.parquet")
-        .parquet(base)
-    )
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base, "tick_messages"))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if status.isDirectory():
+        stream = reader.parquet(path.toString())
+    else:
+        stream = reader.option("pathGlobFilter", path.getName()).parquet(base)
     return subscribe(stream, topic)
 
 

@@ -18,6 +18,7 @@ def kafka_options(
     group_id: str,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options of the Kafka source for one subscribed topic.
 
@@ -27,6 +28,8 @@ def kafka_options(
     ``kafka.group.id`` keeps the consumer group's identity (and its ACLs).
     Deserializer, ``auto.offset.reset`` and ``enable.auto.commit`` are not
     passed: the connector manages them itself and rejects them.
+    Offsets that expired unread stop the query unless ``fail_on_data_loss``
+    is switched off.
     """
     if not servers or not topic or not group_id:
         raise ValueError("bootstrap servers, topic and group id are all required")
@@ -35,7 +38,7 @@ def kafka_options(
         "subscribe": topic,
         "kafka.group.id": group_id,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
@@ -50,14 +53,18 @@ def read_kafka(
     streaming: bool = True,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
-    """Subscribe to one topic; a stream by default, a bounded read otherwise."""
-    options = kafka_options(servers, topic, group_id, starting_offsets, max_offsets_per_trigger)
+    """Subscribe to one topic; a stream by default, a bounded read otherwise.
+
+    A bounded read can't start from "latest", where nothing is left to read.
+    """
+    options = kafka_options(servers, topic, group_id, starting_offsets, max_offsets_per_trigger, fail_on_data_loss)
     if streaming:
         return spark.readStream.format("kafka").options(**options).load()
     options.pop("maxOffsetsPerTrigger", None)
     if options["startingOffsets"] == "latest":
-        options["startingOffsets"] = "earliest"
+        raise ValueError("a bounded read needs starting offsets other than latest")
     return spark.read.format("kafka").options(**options).load()
 
 
