@@ -27,7 +27,7 @@ def test_kafka_options():
 
 def test_launch_arguments():
     assert launch_args(["b", "t", "g", "extra"]) == ("b", "t", "g")
-    with pytest.raises(ValueError, match="Not enough arguments"):
+    with pytest.raises(ValueError, match="must all be given"):
         launch_args(["b", "t"])
 
 

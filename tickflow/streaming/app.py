@@ -294,7 +294,7 @@ def analysis_run(
 def launch_args(argv: list[str]) -> tuple[str, str, str]:
     """``<bootstrapServers> <topic> <groupId>``; fewer is an error, extras are ignored."""
     if len(argv) < 3:
-        raise ValueError("Not enough arguments. Provide <bootstrapServers> <topicName> <groupId>")
+        raise ValueError("bootstrap servers, topic and group id must all be given")
     servers, topic, group_id = argv[:3]
     return servers, topic, group_id
 
