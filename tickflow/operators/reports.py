@@ -56,6 +56,12 @@ def render_ticks(ticks: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return ticks.select(*keep, line.alias("line"))
 
 
+def first_of_batch(ticks: DataFrame, rows: int = 10) -> DataFrame:
+    """The first ``rows`` rows of every ``batch_time`` by partition then offset, with their ``rank``."""
+    order = Window.partitionBy("batch_time").orderBy("partition", "offset")
+    return ticks.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows)
+
+
 def batch_preview(ticks: DataFrame, rows: int = 10, batch: str = "1 minute") -> DataFrame:
     """The first ``rows`` ticks of every arrival batch, by partition then offset.
 
@@ -64,13 +70,9 @@ def batch_preview(ticks: DataFrame, rows: int = 10, batch: str = "1 minute") ->
     window-group limit before the shuffle, so a busy minute sends at most
     ``rows`` candidates per map task, not all of its ticks.
     """
-    batch_time = F.window("arrival", batch).start
-    order = Window.partitionBy("batch_time").orderBy("partition", "offset")
-    ranked = ticks.withColumn("batch_time", batch_time).withColumn("rank", F.row_number().over(order))
+    first = first_of_batch(ticks.withColumn("batch_time", F.window("arrival", batch).start), rows)
     line = tick_line(*[F.col(c) for c in ("symbol", "timestamp", "close", "high", "open", "low", "volume")])
-    return ranked.where(F.col("rank") <= rows).select(
-        "batch_time", F.col("rank").cast("int").alias("rank"), "partition", "offset", line.alias("line")
-    )
+    return first.select("batch_time", "rank", "partition", "offset", line.alias("line"))
 
 
 def report_line(prefix: str, separator: str, symbol: Column, value: Column, scale: int | None = 6) -> Column:

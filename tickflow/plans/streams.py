@@ -107,7 +107,7 @@ def live_top_volume_report(spark: SparkSession, base: str) -> DataFrame:
 
 def live_batch_preview(spark: SparkSession, base: str) -> DataFrame:
     """The preview the live job prints: first ten ticks of every arrival minute."""
-    run = app.run_app_to_end(spark, lambda: topic_stream(spark, base), analyses=(), preview=True)
+    run = app.run_app_to_end(spark, lambda: topic_stream(spark, base), analyses=(), echo=True)
     return app.read_preview(spark, run)
 
 

@@ -3,8 +3,9 @@
 Layout of one application run under its folder ``<run>``::
 
     <run>/ingest/           staged decode of the topic (file sink), partitioned by
-                            outcome=accepted / outcome=quarantine
-    <run>/preview/          first ten ticks of every one-minute arrival batch
+                            outcome=accepted / outcome=quarantine / outcome=heartbeat
+    <run>/preview/          candidates for the first ten ticks of every arrival minute,
+                            one folder per batch
     <run>/reports/<name>/   report rows of each analysis, one folder per batch
     <run>/report_text/<name>/  the same lines as plain text
     <run>/heartbeats/       end-of-input heartbeats (see tickflow.streaming.jobs)
@@ -13,6 +14,11 @@ Layout of one application run under its folder ``<run>``::
 The topic is read once, by the ingest query. Every output reads the staged
 ingest table as a stream with its own checkpoint, so the outputs share one
 decode and one arrival stamp, and each can be restarted on its own.
+
+A live run also stages the wall clock, as heartbeats in the same batches as
+the messages. The outputs therefore never see a time before the messages
+that reached the broker until then, and a backlog read after downtime is
+reported in full.
 """
 
 from __future__ import annotations
@@ -26,7 +32,7 @@ from pyspark.sql import types as T
 
 from tickflow import schema as S
 from tickflow.operators.decode import classify_messages
-from tickflow.operators.reports import batch_preview
+from tickflow.operators.reports import batch_preview, first_of_batch
 from tickflow.session import run_folder, shared_root, use_utc
 from tickflow.sources.kafka import read_kafka
 from tickflow.streaming.jobs import (
@@ -91,9 +97,25 @@ def classified_for_staging(messages: DataFrame, clock: str) -> DataFrame:
     ).select(*[f.name for f in INGEST_SCHEMA.fields])
 
 
-def start_ingest(messages: DataFrame, run: str, clock: str = "arrival", trigger: dict | None = None):
-    """The one query that reads the topic: decode and stage, exactly once."""
+def start_ingest(
+    messages: DataFrame,
+    run: str,
+    clock: str = "arrival",
+    trigger: dict | None = None,
+    beats: DataFrame | None = None,
+):
+    """The one query that reads the topic: decode and stage, exactly once.
+
+    ``beats`` is a stream of heartbeats to stage along with the messages.
+    Each batch must then read all messages available, so the source's batch
+    size stays unlimited: a heartbeat says that everything before it is staged.
+    """
     staged = classified_for_staging(messages, clock)
+    if beats is not None:
+        times = beats.select(
+            F.col("ts").alias("arrival"), F.col("ts").alias("event_ts"), F.lit("heartbeat").alias("outcome")
+        )
+        staged = staged.unionByName(times, allowMissingColumns=True)
     writer = (
         staged.writeStream.format("parquet")
         .outputMode("append")
@@ -105,13 +127,13 @@ def start_ingest(messages: DataFrame, run: str, clock: str = "arrival", trigger:
     return writer.start()
 
 
-def read_staged(spark: SparkSession, run: str, streaming: bool = True) -> DataFrame:
-    """Accepted ticks of the staged ingest table."""
+def read_staged(spark: SparkSession, run: str, streaming: bool = True, beats: bool = False) -> DataFrame:
+    """Accepted ticks of the staged ingest table, with the staged heartbeats if asked for."""
     if streaming:
         df = spark.readStream.schema(INGEST_SCHEMA).parquet(f"{run}/ingest")
     else:
         df = spark.read.schema(INGEST_SCHEMA).parquet(f"{run}/ingest")
-    return df.where(F.col("outcome") == "accepted")
+    return df.where(F.col("outcome").isin("accepted", *(["heartbeat"] if beats else [])))
 
 
 def read_quarantine(spark: SparkSession, run: str) -> DataFrame:
@@ -127,9 +149,12 @@ def staged_ticks(staged: DataFrame, clock: str) -> DataFrame:
     )
 
 
-def print_preview(preview: DataFrame, batch_id: int) -> None:
-    """Console preview of a batch, one block per arrival minute (bounded: ten rows each)."""
-    for row in preview.orderBy("batch_time", "rank").collect():
+def print_preview(preview: DataFrame) -> None:
+    """Console preview of a batch, one block per arrival minute, fetched part by part.
+
+    A minute that is read in two batches gets a block from each.
+    """
+    for row in preview.orderBy("batch_time", "rank").toLocalIterator():
         if row["rank"] == 1:
             print("-------------------------------------------")
             print(f"Time: {row['batch_time']}")
@@ -140,18 +165,14 @@ def print_preview(preview: DataFrame, batch_id: int) -> None:
 
 def preview_handler(run: str, echo: bool = False) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        preview = batch_preview(batch)
-        preview.write.mode("overwrite").parquet(f"{run}/preview/batch-{batch_id:09d}")
+        path = f"{run}/preview/batch-{batch_id:09d}"
+        batch_preview(batch).write.mode("overwrite").parquet(path)
         if echo:
-            print_preview(spark_read(batch, f"{run}/preview/batch-{batch_id:09d}"), batch_id)
+            print_preview(batch.sparkSession.read.parquet(path))
 
     return handle
 
 
-def spark_read(like: DataFrame, path: str) -> DataFrame:
-    return like.sparkSession.read.parquet(path)
-
-
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -195,8 +216,9 @@ def start_outputs(
 ):
     """Preview and report queries, each reading the staged table with its own checkpoint.
 
-    ``live_heartbeats`` adds a once-a-second heartbeat from the ``rate``
-    source, so windows close on time even while the topic is idle.
+    With ``live_heartbeats`` the clock is what ingest has staged (see
+    :func:`start_ingest`), so windows close on time even while the topic is
+    idle; otherwise heartbeats come from the run's own folder.
     """
     queries = []
     if preview:
@@ -205,8 +227,8 @@ def start_outputs(
             start_batches(staged, preview_handler(run, echo), f"{run}/checkpoints/preview", trigger)
         )
     for name in analyses:
-        beats = rate_heartbeats(spark) if live_heartbeats else read_heartbeats(spark, f"{run}/heartbeats")
-        ticks = with_heartbeats(staged_ticks(read_staged(spark, run), clock), beats)
+        beats = None if live_heartbeats else read_heartbeats(spark, f"{run}/heartbeats")
+        ticks = with_heartbeats(staged_ticks(read_staged(spark, run, beats=live_heartbeats), clock), beats)
         lines = report_stream(ticks, name, delay)
         queries.append(
             start_batches(lines, report_handler(run, name), f"{run}/checkpoints/{name}", trigger)
@@ -229,9 +251,9 @@ def read_reports(spark: SparkSession, run: str, analyses: tuple[str, ...] = ANAL
 
 
 def read_preview(spark: SparkSession, run: str) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", "true").parquet(f"{run}/preview").select(
-        "batch_time", "rank", "partition", "offset", "line"
-    )
+    """The first ten ticks of every arrival minute, whichever batches read them."""
+    candidates = spark.read.option("recursiveFileLookup", "true").parquet(f"{run}/preview")
+    return first_of_batch(candidates.drop("rank")).select("batch_time", "rank", "partition", "offset", "line")
 
 
 def prepare_run(spark: SparkSession, run: str) -> None:
@@ -247,11 +269,12 @@ def run_app_to_end(
     delay: str = ARRIVAL_DELAY,
     analyses: tuple[str, ...] = ANALYSES,
     preview: bool = True,
+    echo: bool = False,
 ) -> str:
     """Run ingest and all outputs over the available input, then close the windows.
 
     ``messages`` builds the Kafka-shaped input stream (a fresh one per
-    restart). Returns the run folder.
+    restart). ``echo`` prints the preview. Returns the run folder.
     """
     use_utc(spark)
     run = run or run_folder(spark, "tick-app")
@@ -260,7 +283,7 @@ def run_app_to_end(
     def start():
         ingest = start_ingest(messages(), run, clock)
         ingest.awaitTermination()
-        return start_outputs(spark, run, clock, delay, analyses, preview)
+        return start_outputs(spark, run, clock, delay, analyses, preview, echo)
 
     run_until_closed(spark, start, f"{run}/heartbeats")
     return run
@@ -311,14 +334,26 @@ def launch(
     subscription, a replay passes a stored topic.
     """
     servers, topic, group_id = launch_args(argv)
-    return run_app_to_end(spark, lambda: source(servers, topic, group_id))
+    return run_app_to_end(spark, lambda: source(servers, topic, group_id), echo=True)
+
+
+def start_live(
+    spark: SparkSession, messages: DataFrame, run: str, interval: str = "1 minute", delay: str = ARRIVAL_DELAY
+) -> list:
+    """Start ingest and all outputs on the arrival clock; they run until stopped."""
+    trigger = {"processingTime": interval}
+    ingest = start_ingest(messages, run, "arrival", trigger, rate_heartbeats(spark))
+    return [ingest, *start_outputs(spark, run, "arrival", delay, echo=True, trigger=trigger, live_heartbeats=True)]
 
 
 def main(argv: list[str] | None = None) -> None:
     """``spark-submit tickflow/streaming/app.py <bootstrapServers> <topic> <groupId>``.
 
     Reads the topic live with a one-minute trigger, prints a preview of
-    every batch and writes the three reports, until stopped.
+    every batch and writes the three reports, until stopped. The first start
+    of a group reads from ``spark.tickflow.startingOffsets`` (see
+    :func:`tickflow.operators.offsets.starting_offsets`), by default the latest
+    offset; later ones continue from the checkpoint.
     """
     servers, topic, group_id = launch_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("tick-analysis").getOrCreate()
@@ -326,15 +361,12 @@ def main(argv: list[str] | None = None) -> None:
     # A fixed folder per group: a restart resumes from the same checkpoints.
     run = f"{shared_root(spark)}/tick-app/{group_id}"
     prepare_run(spark, run)
-    trigger = {"processingTime": "1 minute"}
-    ingest = start_ingest(read_kafka(spark, servers, topic, group_id), run, "arrival", trigger)
-    outputs = start_outputs(
-        spark, run, "arrival", ARRIVAL_DELAY, echo=True, trigger=trigger, live_heartbeats=True
-    )
+    first = spark.conf.get("spark.tickflow.startingOffsets", "latest")
+    queries = start_live(spark, read_kafka(spark, servers, topic, group_id, starting_offsets=first), run)
     try:
         spark.streams.awaitAnyTermination()
     finally:
-        for q in [ingest, *outputs]:
+        for q in queries:
             if q.isActive:
                 q.stop()
         spark.stop()

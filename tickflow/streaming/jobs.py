@@ -55,7 +55,7 @@ def read_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_heartbeats(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
     """Wall-clock heartbeats from the ``rate`` source, for live queries."""
-    rate = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
+    rate = spark.readStream.format("rate").options(rowsPerSecond=rows_per_second, numPartitions=1).load()
     return rate.select(
         *[
             (F.col("timestamp") if f.name == "ts" else F.lit(None)).cast(f.dataType).alias(f.name)
