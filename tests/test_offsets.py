@@ -46,3 +46,22 @@ def test_positions_and_backlog(spark, odd):
 def test_starting_offsets_json(spark):
     positions = spark.createDataFrame([("g", "t", 0, 5), ("g", "t", 1, None)], "group_id string, topic string, partition int, position bigint")
     assert O.starting_offsets(positions, "t") == '{"t": {"0": 5, "1": -1}}'
+
+
+def test_catching_up_writes_results_and_commits(spark, small):
+    from tickflow.plans import backfill, offsets
+    from tickflow.operators.decode import accepted, classify_messages
+
+    missed = offsets.group_backlog(spark, small, "tick-audit", "market.ticks")
+    assert missed.count() > 0
+    out = offsets.catch_up(spark, small, "tick-audit", "market.ticks")
+    results = backfill.read_results(spark, out)
+    for name, want in backfill.analysis_results(accepted(classify_messages(missed, clock="arrival"))).items():
+        got = results.where(results.analysis == name)
+        assert spark.read.text(f"{out}/reports/{name}/text").count() == got.count() == want.count() > 0
+        key = lambda r: (r.window_start, r.symbol or "", round(r.value, 6))
+        assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
+    last = {r["partition"]: r["max(offset)"] + 1 for r in missed.groupBy("partition").agg({"offset": "max"}).collect()}
+    assert {r["partition"]: r["offset"] for r in spark.read.parquet(f"{out}/commits").collect()} == last
+    decoded = spark.read.parquet(f"{out}/decoded")
+    assert decoded.count() == missed.count() and decoded.where("outcome = 'quarantine'").count() > 0

@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUP_KEY = ["group_id", "topic", "partition"]
 
-# Most group positions (one row per consumer group and topic partition) that
-# are broadcast to the message scan.
-MAX_BROADCAST_POSITIONS = 1_000_000
+# Offsets that are matched with group positions together.
+OFFSET_BLOCK = 1 << 20
 
 
 def committed_positions(commits: DataFrame) -> DataFrame:
@@ -63,37 +62,46 @@ def resume_positions(commits: DataFrame, messages: DataFrame, group_id: str | No
 
 
 def backlog_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """Messages at or after each position, tagged with the group that must read them.
+    """The messages that one group must still read.
 
-    ``positions`` has one row per group and partition, so it is as small as
-    the commit log's key set; the join is an equi-join on topic and
-    partition with a range condition on the offset.
+    ``positions`` are those of a single group, one row for each partition of
+    its topics. A cluster has at most some hundred thousand partitions, so
+    they are broadcast; a shuffle join on the few partitions of a topic would
+    put the busiest of them into one task.
     """
-    p = positions.where(F.col("position").isNotNull()).select(
-        "group_id", F.col("topic").alias("_t"), F.col("partition").alias("_p"), "position"
-    )
-    # Topic partitions are few and one may hold a third of all messages, so a
-    # shuffle join on them would land that third in one task. The positions
-    # are broadcast instead, once their (small) row count is checked.
-    if p.count() <= MAX_BROADCAST_POSITIONS:
-        p = F.broadcast(p)
-    cond = (
-        (F.col("topic") == F.col("_t"))
-        & (F.col("partition") == F.col("_p"))
-        & (F.col("offset") >= F.col("position"))
-    )
-    return messages.join(p, cond).drop("_t", "_p", "position")
+    p = positions.select(F.col("topic").alias("_t"), F.col("partition").alias("_p"), "position")
+    here = (F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p"))
+    return messages.join(F.broadcast(p), here & (F.col("offset") >= F.col("position")), "left_semi")
 
 
 def backlog_counts(commits: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per group and partition: resume position and messages still to read."""
+    """Per group and partition: resume position and messages still to read.
+
+    Messages are counted once, per stretch of offsets between two positions
+    (or the ends of a block); a backlog is the sum of the stretches from its
+    position on. Positions meet messages block by block, so a busy partition
+    is spread over many tasks and no message is repeated for each group.
+    """
     positions = resume_positions(commits, messages)
-    pending = (
-        backlog_messages(messages.select("topic", "partition", "offset"), positions)
-        .groupBy(*GROUP_KEY)
-        .agg(F.count(F.lit(1)).alias("backlog"))
+    block = lambda offset: F.floor(F.col(offset) / OFFSET_BLOCK)
+    held = positions.where(F.col("position").isNotNull()).select("topic", "partition", "position").distinct()
+    cuts = held.groupBy("topic", "partition", block("position").alias("_block")).agg(F.collect_list("position").alias("_cuts"))
+    spread = messages.select("topic", "partition", "offset", block("offset").alias("_block"))
+    last_cut = F.array_max(F.filter("_cuts", lambda cut: cut <= F.col("offset")))
+    start = F.coalesce(last_cut, F.col("_block") * OFFSET_BLOCK).alias("position")
+    counted = (
+        spread.join(cuts, ["topic", "partition", "_block"], "left")
+        .groupBy("topic", "partition", start)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    onward = Window.partitionBy("topic", "partition").orderBy(F.desc("position"))
+    backlogs = (
+        counted.unionByName(held.withColumn("n", F.lit(0)))
+        .groupBy("topic", "partition", "position")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("backlog", F.sum("n").over(onward))
     )
-    return positions.join(pending, GROUP_KEY, "left").select(
+    return positions.join(backlogs, ["topic", "partition", "position"], "left").select(
         *GROUP_KEY,
         "position",
         F.coalesce(F.col("backlog"), F.lit(0)).cast("bigint").alias("backlog"),

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import reports as R
 from tickflow.operators import windows as W
+from tickflow.operators.staging import written_report
 from tickflow.plans.decoding import (
     decode_ticks_arrival_clock,
     decode_ticks_event_clock,
     flatten_archive_ticks,
 )
+from tickflow.session import run_folder
 
 TICK_COLUMNS = ["symbol", "timestamp", "ts", "close", "high", "open", "low", "volume"]
 
@@ -145,12 +147,15 @@ def batch_preview(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_moving_average(spark: SparkSession, base: str) -> DataFrame:
-    return R.report_moving_average(moving_average(spark, base))
+    lines = R.report_moving_average(moving_average(spark, base))
+    return written_report(lines, run_folder(spark, "report-moving-average"))
 
 
 def report_top_profit(spark: SparkSession, base: str) -> DataFrame:
-    return R.report_top_profit(top_profit(spark, base))
+    lines = R.report_top_profit(top_profit(spark, base))
+    return written_report(lines, run_folder(spark, "report-top-profit"))
 
 
 def report_top_volume(spark: SparkSession, base: str) -> DataFrame:
-    return R.report_top_volume(top_volume(spark, base))
+    lines = R.report_top_volume(top_volume(spark, base))
+    return written_report(lines, run_folder(spark, "report-top-volume"))

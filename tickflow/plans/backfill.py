@@ -5,7 +5,7 @@ reads that table, so the source is parsed once and a lost executor only
 costs the stage it was running. Outputs go to a fresh run folder under the
 cluster's shared ``spark.checkpoint.dir``:
 
-``<run>/ticks``, ``<run>/quarantine``, ``<run>/moving_average``,
+``<run>/decoded`` (accepted and quarantined rows), ``<run>/moving_average``,
 ``<run>/top_profit`` and ``<run>/top_volume``.
 """
 
@@ -21,6 +21,7 @@ from tickflow.plans.decoding import FLATTEN_ARCHIVE_TICKS_SQL
 from tickflow.session import run_folder, use_utc
 from tickflow.sources.files import read_tick_files
 from tickflow.sources.tables import table
+from tickflow.operators.staging import accepted_rows, staged_outcomes
 
 ANALYSES = ("moving_average", "top_profit", "top_volume")
 
@@ -63,14 +64,10 @@ def analysis_results(ticks: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_analyses(
-    spark: SparkSession, classified: DataFrame, accepted, rejected, out: str
-) -> DataFrame:
-    """Stage accepted ticks, write rejects and each analysis, return all results."""
-    accepted(classified).write.mode("error").parquet(f"{out}/ticks")
-    rejected(classified).write.mode("error").parquet(f"{out}/quarantine")
-    staged = spark.read.parquet(f"{out}/ticks")
-    for name, result in analysis_results(staged).items():
+def write_analyses(spark: SparkSession, classified: DataFrame, out: str) -> DataFrame:
+    """Stage validated rows, write each analysis of the accepted ones, return all results."""
+    ticks = accepted_rows(staged_outcomes(classified, out))
+    for name, result in analysis_results(ticks).items():
         result.write.mode("error").parquet(f"{out}/{name}")
     return read_results(spark, out)
 
@@ -93,7 +90,7 @@ def archive_backfill_analyses(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     classified = A.classify_archive(table(spark, base, "tick_archive"))
     out = run_folder(spark, "archive-backfill")
-    return write_analyses(spark, classified, A.valid_archive_ticks, A.quarantined_archive_rows, out)
+    return write_analyses(spark, classified, out)
 
 
 def file_replay_analyses(spark: SparkSession, base: str) -> DataFrame:
@@ -101,7 +98,7 @@ def file_replay_analyses(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     classified = L.classify_lines(table(spark, base, "tick_lines"))
     out = run_folder(spark, "file-replay")
-    return write_analyses(spark, classified, L.accepted_lines, L.quarantined_lines, out)
+    return write_analyses(spark, classified, out)
 
 
 def replay_tick_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,4 +106,4 @@ def replay_tick_folder(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     classified = L.classify_lines(read_tick_files(spark, folder))
     out = run_folder(spark, "file-replay")
-    return write_analyses(spark, classified, L.accepted_lines, L.quarantined_lines, out)
+    return write_analyses(spark, classified, out)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickflow.operators import archive as A
 from tickflow.operators import decode as D
 from tickflow.operators import lines as L
-from tickflow.session import use_utc
+from tickflow.operators.staging import staged_outcomes
+from tickflow.session import run_folder, use_utc
 from tickflow.sources.kafka import message_payloads as payloads
 from tickflow.sources.kafka import subscribe
 from tickflow.sources.tables import TICK_TOPIC, spread, table
@@ -110,8 +111,12 @@ def decode_ticks_fail_fast(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Rejected topic messages with the first reason that applies."""
-    return D.quarantined(classified_messages(spark, base, clock="event"))
+    """Rejected topic messages with the first reason that applies.
+
+    Accepted ticks and rejected messages are written as two parts of one table.
+    """
+    staged = staged_outcomes(classified_messages(spark, base, clock="event"), run_folder(spark, "decoded-topic"))
+    return D.quarantined(staged.where("outcome = 'quarantine'"))
 
 
 def classified_lines(spark: SparkSession, base: str) -> DataFrame:

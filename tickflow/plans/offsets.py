@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import offsets as O
+from tickflow.operators import reports as R
+from tickflow.operators.decode import classify_messages
+from tickflow.operators.staging import written_report
+from tickflow.plans.backfill import read_results, write_analyses
 from tickflow.schema import MESSAGE_COLUMNS
-from tickflow.session import use_utc
+from tickflow.session import run_folder, use_utc
 from tickflow.sources.kafka import subscribe
 from tickflow.sources.tables import TICK_TOPIC, table
 
@@ -63,12 +67,48 @@ def resume_backlog_counts(spark: SparkSession, base: str) -> DataFrame:
     return O.backlog_counts(table(spark, base, "offset_commits"), table(spark, base, "tick_messages"))
 
 
-def consumer_resume_backlog(
-    spark: SparkSession, base: str, group_id: str = "tick-audit", topic: str = TICK_TOPIC
-) -> DataFrame:
-    """The messages a restarted group must read before it catches up."""
+def group_backlog(spark: SparkSession, base: str, group_id: str, topic: str) -> DataFrame:
+    """The messages of ``topic`` from the group's committed positions on."""
     use_utc(spark)
     commits = table(spark, base, "offset_commits")
     messages = subscribe(table(spark, base, "tick_messages"), topic)
     positions = O.resume_positions(commits.where(commits.topic == topic), messages, group_id)
     return O.backlog_messages(messages, positions).select(*MESSAGE_COLUMNS)
+
+
+def catch_up(spark: SparkSession, base: str, group_id: str, topic: str) -> str:
+    """Let a stopped group read its backlog; return the folder of what it wrote.
+
+    ``messages`` holds the backlog, ``decoded`` its accepted and quarantined
+    messages, one folder for each analysis its results and ``reports`` their
+    lines. ``commits`` is written last, when all of them are complete.
+    """
+    out = run_folder(spark, "catch-up")
+    group_backlog(spark, base, group_id, topic).write.parquet(f"{out}/messages")
+    messages = spark.read.parquet(f"{out}/messages")
+    write_analyses(spark, classify_messages(messages, clock="arrival"), out)
+    reporters = {
+        "moving_average": R.report_moving_average,
+        "top_profit": R.report_top_profit,
+        "top_volume": R.report_top_volume,
+    }
+    measures = {"moving_average": "avg_close", "top_profit": "profit", "top_volume": "volume"}
+    for name, report in reporters.items():
+        rows = spark.read.parquet(f"{out}/{name}").withColumnRenamed("value", measures[name])
+        written_report(report(rows), f"{out}/reports/{name}")
+    O.next_commits(messages, group_id).write.parquet(f"{out}/commits")
+    return out
+
+
+def consumer_resume_backlog(
+    spark: SparkSession, base: str, group_id: str = "tick-audit", topic: str = TICK_TOPIC
+) -> DataFrame:
+    """The messages a restarted group read to catch up."""
+    return spark.read.parquet(f"{catch_up(spark, base, group_id, topic)}/messages")
+
+
+def group_catch_up_reports(
+    spark: SparkSession, base: str, group_id: str = "tick-audit", topic: str = TICK_TOPIC
+) -> DataFrame:
+    """What a restarted group reports of the time it missed, on the arrival clock."""
+    return read_results(spark, catch_up(spark, base, group_id, topic))
