@@ -120,7 +120,20 @@ def test_application_equals_batch(spark, small):
     assert sorted((r.analysis, r.window_start, r.line) for r in live.select("analysis", "window_start", "line").collect()) == _expected(
         ticks, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
     )
+    restarted = streams.resume_after_restart(spark, small)
+    assert restarted.count() == live.count()
+    assert restarted.exceptAll(live).count() == 0
     preview = streams.live_batch_preview(spark, small)
     batch = analyses.batch_preview(spark, small)
     assert preview.count() == batch.count() > 0
     assert preview.exceptAll(batch).count() == 0
+
+
+def test_processing_clock_reports_every_message(spark, small):
+    """However long it takes, all messages count: moving averages add up to the closes."""
+    from tickflow.plans import analyses, streams
+
+    lines = streams.live_processing_clock_reports(spark, small).where("analysis = 'moving_average'")
+    averages = lines.select(F.regexp_extract("line", r" is (\S+)$", 1).cast("double").alias("v")).agg(F.sum("v")).first()[0]
+    closes = analyses.arrival_ticks(spark, small).agg(F.sum("close")).first()[0]
+    assert abs(averages - 2 * closes / 10) <= 1e-6 * closes

@@ -47,6 +47,10 @@ class Windows:
         if slide > length:
             raise ValueError(f"window slide {self.slide!r} is longer than its length {self.length!r}")
 
+    @property
+    def minutes(self) -> float:
+        return _minutes(self.length)
+
     def column(self, ts: str | Column = "ts") -> Column:
         """``F.window`` over ``ts``; the offset is taken modulo the slide."""
         slide_min = _minutes(self.slide)

@@ -9,14 +9,16 @@ end-of-input heartbeats when the stored input is exhausted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.schema import MESSAGE_SCHEMA
 from tickflow.session import run_folder, use_utc
-from tickflow.sources.kafka import subscribe
-from tickflow.sources.tables import TICK_TOPIC, table_path
+from tickflow.sources.kafka import read_topic_table, subscribe
+from tickflow.sources.tables import TICK_TOPIC, table, table_path
 from tickflow.operators import windows as W
 from tickflow.streaming import app
 from tickflow.streaming.live import run_processing_clock_reports
+from tickflow.streaming.runner import await_all, run_until_closed
 
 EVENT_DELAY = "36 hours"
 
@@ -86,6 +88,46 @@ def tick_analysis_app(spark: SparkSession, base: str) -> DataFrame:
     return app.read_reports(spark, run)
 
 
+def export_by_day(messages: DataFrame, out: str) -> list[str]:
+    """Write a topic as one folder for each day of arrival; return them in order."""
+    by_day = messages.withColumn("day", F.date_format("timestamp", "yyyy-MM-dd"))
+    by_day.write.partitionBy("day").parquet(out)
+    days = by_day.sparkSession.read.parquet(out).select(F.col("day").cast("string")).distinct().collect()
+    return [f"{out}/day={day}" for day in sorted(r["day"] for r in days)]
+
+
+def resume_after_restart(spark: SparkSession, base: str, batches: int = 2) -> DataFrame:
+    """The application's report lines when it is stopped in mid-input and started again.
+
+    The topic arrives day by day. The ingest is stopped once it has finished
+    ``batches`` micro-batches, wherever it then is; the outputs report what is
+    staged, and all continue from their checkpoints. Files of one day are read
+    in any order, so windows stay open for a day.
+    """
+    use_utc(spark)
+    run = run_folder(spark, "tick-app")
+    app.prepare_run(spark, run)
+    topic = f"{run}/topic"
+    for day in export_by_day(subscribe(table(spark, base, "tick_messages"), TICK_TOPIC), f"{run}/days"):
+        read_topic_table(spark, day).write.mode("append").parquet(topic)
+
+    def ingest(trigger: dict | None = None):
+        messages = read_topic_table(spark, topic, streaming=True, max_files_per_trigger=1)
+        return app.start_ingest(messages, run, trigger=trigger)
+
+    def start():
+        ingest().awaitTermination()
+        return app.start_outputs(spark, run, delay="1 day")
+
+    first = ingest({"processingTime": "0 seconds"})
+    while first.isActive and (first.lastProgress is None or first.lastProgress.batchId < batches - 1):
+        first.awaitTermination(1)
+    first.stop()
+    await_all(app.start_outputs(spark, run, delay="1 day"))
+    run_until_closed(spark, start, f"{run}/heartbeats")
+    return app.read_reports(spark, run)
+
+
 def _live_report(spark: SparkSession, base: str, analysis: str) -> DataFrame:
     run = app.run_app_to_end(
         spark, lambda: topic_stream(spark, base), analyses=(analysis,), preview=False
@@ -119,12 +161,12 @@ DEMO_WINDOWS = {
 }
 
 
-def live_processing_clock_reports(spark: SparkSession, base: str, seconds: float = 20.0) -> DataFrame:
+def live_processing_clock_reports(spark: SparkSession, base: str) -> DataFrame:
     """The wall-clock live mode over the stored topic, on the job's own clock.
 
     Window lengths are scaled from minutes to seconds so that a short run
     closes and reports windows; the reports depend on when the run happens.
     """
     return run_processing_clock_reports(
-        spark, lambda: topic_stream(spark, base), seconds, trigger="1 second", windows=DEMO_WINDOWS
+        spark, lambda: topic_stream(spark, base), trigger="1 second", windows=DEMO_WINDOWS
     )

@@ -17,14 +17,12 @@ def table_path(base: str, name: str) -> str:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread a scan that yields fewer partitions than the cluster has cores.
+    """Hash-spread a scan that is a single partition.
 
-    A large table arrives as many file splits and is left alone (no
-    shuffle). A table stored as one unsplittable file would otherwise be
-    parsed by a single task; spreading it on its record key keeps the
-    costly per-row decoding parallel and the partitioning deterministic.
+    Such a table is one small or unsplittable file, and a single task would
+    parse all of it. Scans of more partitions are left as they are, so what
+    is shuffled never exceeds one file split.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() > 1:
         return df
-    return df.repartition(cores, *keys)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)

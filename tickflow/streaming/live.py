@@ -8,6 +8,7 @@ and reports on time even when no tick arrives.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable
 
@@ -54,21 +55,49 @@ def start_processing_clock_reports(
     return queries
 
 
+def await_reported(queries: list, longest: dt.timedelta, timeout: float) -> None:
+    """Wait until every query has read its input and closed the windows open at that time.
+
+    A batch without messages shows that the input is drained. A batch whose
+    watermark, which follows the wall clock, is a window's length later has
+    written the last lines.
+    """
+    deadline = time.monotonic() + timeout
+    for query in queries:
+        closed = None
+        while True:
+            if query.exception():
+                raise query.exception()
+            if time.monotonic() > deadline:
+                raise TimeoutError("messages are left unread or windows open")
+            progress = query.lastProgress
+            if progress and closed is None:
+                if not sum(s.numInputRows for s in progress.sources if "RateStream" not in s.description):
+                    closed = dt.datetime.fromisoformat(progress.timestamp) + longest
+            elif progress and dt.datetime.fromisoformat(progress.eventTime["watermark"]) >= closed:
+                break
+            time.sleep(0.2)
+
+
 def run_processing_clock_reports(
     spark: SparkSession,
     messages: Callable[[], DataFrame],
-    seconds: float,
     trigger: str = "1 second",
     windows: dict[str, Windows] | None = None,
+    timeout: float = 600,
 ) -> DataFrame:
-    """Run the live mode for ``seconds`` of wall time and return the lines it wrote."""
+    """Run the live mode until all input is read and reported; return the lines it wrote.
+
+    Raises ``TimeoutError`` if that takes more than ``timeout`` seconds.
+    """
     use_utc(spark)
     run = run_folder(spark, "processing-clock")
     for name in ANALYSES:
         make_dirs(spark, f"{run}/reports/{name}")
     queries = start_processing_clock_reports(spark, messages, run, trigger, windows)
     try:
-        time.sleep(seconds)
+        longest = max((windows or LIVE_WINDOWS).values(), key=lambda w: w.minutes).minutes
+        await_reported(queries, dt.timedelta(minutes=longest), timeout)
     finally:
         for q in queries:
             q.stop()
