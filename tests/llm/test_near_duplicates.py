@@ -4,7 +4,7 @@ import re
 import numpy as np
 
 from tickflow.llm.components import components
-from tickflow.llm.near_duplicates import estimate, near_duplicates, sketch, without_near_duplicates
+from tickflow.llm.near_duplicates import estimate, near_duplicates, rare_shingle_pairs, sketch, without_near_duplicates
 
 
 def by_hand(docs, size):
@@ -74,3 +74,26 @@ def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(30) if i != 11] + [(50, 40), (50, 45), (7, 7)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {i: 0 if i < 12 else 12 for i in range(31)} | {40: 40, 45: 40, 50: 40}
+
+
+def test_rare_shingles_find_every_similar_pair(spark):
+    """Random sets around a few common ones, some just at the threshold."""
+    rng = random.Random(8)
+    sets = {}
+    for size in (1, 4, 5, 9, 40, 90, 300):
+        for base in ([rng.randrange(1 << 40) for _ in range(size)] for _ in range(2)):
+            for _ in range(25):
+                kept = rng.sample(base, size - rng.randrange(size // 5 + 1))
+                sets[len(sets)] = set(kept) | {rng.randrange(1 << 40) for _ in range(rng.randrange(size // 6 + 1))}
+    group = {i: i % 7 for i in sets}
+    similar = {
+        (a, b)
+        for a in sets
+        for b in sets
+        if a < b and group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    }
+    nodes = spark.createDataFrame(list(group.items()), "node long, component long")
+    hashes = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "doc_id long, hashes array<long>")
+    found = {tuple(r) for r in rare_shingle_pairs(nodes, hashes, 80).collect()}
+    assert len(similar) > 500 and similar <= found
+    assert all(group[a] != group[b] for a, b in found)

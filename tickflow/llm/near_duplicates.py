@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.components import components
@@ -119,6 +119,54 @@ def _likely(percent: int):
     return likely
 
 
+def _size_class(size: Column) -> Column:
+    """The smallest size of the class that holds ``size``: sizes that agree in their first five bits."""
+    return size - size % _class_width(size)
+
+
+def _class_width(size: Column) -> Column:
+    return F.pow(F.lit(2), F.greatest(F.length(F.bin(size)) - 5, F.lit(0))).cast("long")
+
+
+def rare_shingle_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes of different groups that may share ``percent``; none that do are missed.
+
+    ``nodes`` has node and component, its group. Sets of given sizes reach
+    ``percent`` only if they share a certain number of shingles. With all sets
+    in one order, rare shingles first, the first shared one then lies so early
+    in both that enough others can follow. So only early shingles are joined,
+    for each class of partner sizes as many as it needs. Members of a large
+    group differ in rare shingles and share the frequent ones, which come too
+    late to be joined. Of a shingle's holders, those outside its largest group
+    look for all others.
+    """
+
+    def last_place(size: Column, partner: Column) -> Column:
+        return size - F.ceil((size + partner) * percent / (100 + percent)) + 1
+
+    size = F.col("size")
+    least, most = F.ceil(size * percent / 100), F.floor(size * 100 / percent)
+    held = nodes.join(sets.withColumnRenamed("doc_id", "node"), "node")
+    held = held.select("node", "component", F.size("hashes").cast("long").alias("size"), F.explode("hashes").alias("shingle"))
+    rare_first = Window.partitionBy("node").orderBy("count", "shingle")
+    counts = held.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.sum("n").alias("count"), F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("groups")
+    )
+    early = held.join(counts, "shingle").withColumn("place", F.row_number().over(rare_first))
+    early = early.where((F.col("groups") > 1) & (F.col("place") <= last_place(size, least)))
+    partners = F.array_distinct(F.transform(F.sequence(_size_class(least), most, _class_width(least)), _size_class))
+    early = early.withColumn("own", _size_class(size)).withColumn("partner", F.explode(partners))
+    early = early.where(F.col("place") <= last_place(size, F.greatest("partner", least))).drop("count", "groups")
+    early = stored(early, "early-shingles")
+
+    one, other = early.where("component <> main").alias("x"), early.alias("y")
+    meet = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.own") == F.col("y.partner")) & (F.col("x.partner") == F.col("y.own"))
+    for side, facing in (("x", "y"), ("y", "x")):
+        meet &= F.col(f"{side}.place") <= last_place(F.col(f"{side}.size"), F.col(f"{facing}.size"))
+    found = one.join(other, meet & (F.col("x.component") != F.col("y.component")))
+    return found.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The group of every document whose set shares ``percent`` or more with another's.
 
@@ -130,9 +178,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     lead to. Rows that repeat a doc_id share one group.
 
     Equal sets are one node. In every band, each node is first compared with
-    the smallest node. Where a band still holds nodes of several groups, those
-    outside the largest of them are compared with all nodes of other groups,
-    so no link between groups is missed and no group is paired in full.
+    the smallest node. Where a band still holds nodes of several groups, its
+    nodes look for similar ones of other groups by their rare shingles, so no
+    link between groups is missed and no group is paired in full.
     """
     scanned = stored(sketches(documents, shingle_words), "sketches")
     named = scanned.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -165,13 +213,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     groups = components(links)
 
     grouped = members.join(groups, "node", "left").select("band", "node", "first", F.coalesce("component", "node").alias("component"))
-    sizes = grouped.groupBy("band", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
-    mixed_bands = stored(grouped.join(largest.select("band", F.col("top.component").alias("main")), "band"), "mixed-bands")
-    outside = mixed_bands.where("component <> main").select("band", F.col("node").alias("x"), F.col("component").alias("x_group"))
-    rest = outside.join(mixed_bands, "band").where("x_group <> component AND x <> first AND node <> first")
-    rest = rest.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-    more = stored(confirmed(rest), "near-links")
+    open_bands = grouped.groupBy("band").agg((F.min("component") < F.max("component")).alias("open")).where("open")
+    nodes = grouped.where("node <> first").join(open_bands, "band").select("node", "component").distinct()
+    more = stored(confirmed(rare_shingle_pairs(nodes, sets, percent)), "near-links")
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 
