@@ -122,14 +122,25 @@ def test_minute_batch_replay_matches_brute_force(spark, small):
         assert abs(got[k] - v / 10) <= 1e-9 * abs(v) + 1e-12
 
 
-def test_file_batch_replay_matches_brute_force(spark, small):
-    from tickflow.plans import decoding, late
-
-    ticks = [dict(r.asDict(), ts=ref.as_utc(r["ts"])) for r in decoding.decode_tick_lines(spark, small).collect()]
-    sums = _replay_brute_force(ticks, lambda t: t["file"], 600_000_000, 10, 10, lambda t: abs(t["volume"]))
-    best = ref.leaders({k: ref.round6(v) for k, v in sums.items()})
-    got = late.file_stream_top_volume(spark, small).collect()
-    assert len(got) == len(best)
-    for r in got:
-        w = ref.micros(ref.as_utc(r["window_start"]))
-        assert abs(r["volume"] - best[w][1]) <= 2e-6
+def test_file_feed_matches_brute_force_and_restarts(spark, small):
+    from tickflow.operators.lines import accepted_lines, classify_lines
+    from tickflow.plans.file_feed import export_files, feed_sums
+    from tickflow.sources.tables import table
+
+    lines = table(spark, small, "tick_lines").select("file", "line_no", "value")
+    names = sorted(r.file for r in lines.select("file").distinct().collect())[:8]
+    lines = lines.where(F.col("file").isin(names))
+    # A made-up late line in the last file: its first window has closed.
+    late = '{"symbol":"LATE","timestamp":"2025-03-03 00:07:00","priceData":{"close":1,"high":1,"open":1,"low":1,"volume":1}}'
+    lines = lines.unionByName(spark.createDataFrame([(names[-1], 10**6, late)], lines.schema))
+    ticks = [dict(r.asDict(), ts=ref.as_utc(r["ts"])) for r in accepted_lines(classify_lines(lines)).collect()]
+    want = _replay_brute_force(ticks, lambda t: t["file"], 600_000_000, 10, 5, lambda t: t["close"])
+    assert not any(symbol == "LATE" for _, symbol in want)
+    run = _folder()
+    export_files(lines, f"{run}/files")
+    for _ in range(2):  # the second run finds no new files
+        rows = feed_sums(spark, run, W.SLIDING).collect()
+        got = {(ref.micros(ref.as_utc(r["window"]["start"])), r["symbol"]): r["sum_close"] for r in rows}
+        assert len(rows) == len(got) and set(got) == set(want)
+        assert all(abs(got[k] - v) <= 1e-9 * abs(v) + 1e-9 for k, v in want.items())
+    assert spark.read.parquet(f"{run}/quarantine").count() == classify_lines(lines).where("reason IS NOT NULL").count()

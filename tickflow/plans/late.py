@@ -1,9 +1,8 @@
 """What the live event-time jobs report when ticks arrive late.
 
-The live topic job reads one-minute micro-batches (by broker time), the
-file-feed job one dropped file per micro-batch, both with a ten-minute
-watermark on the ticks' own timestamps, so a tick that arrives after its
-window closed is left out of that window. These jobs compute the final
+The live topic job reads one-minute micro-batches (by broker time) with a
+ten-minute watermark on the ticks' own timestamps, so a tick that arrives
+after its window closed is left out of that window. These jobs compute the final
 output of a live run from the stored inputs in one batch pass (see
 :mod:`tickflow.operators.watermark`); :mod:`tickflow.streaming` runs the
 same analyses live.
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from tickflow.operators import windows as W
 from tickflow.operators.watermark import counted_window_sums
 from tickflow.plans.analyses import event_ticks
-from tickflow.plans.decoding import decode_tick_lines
 
 BATCH = "1 minute"
 DELAY = "10 minutes"
@@ -61,29 +59,3 @@ def stream_top_profit_late(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_top_volume_late(spark: SparkSession, base: str) -> DataFrame:
     return top_volume_of(counted(spark, base, W.TUMBLING))
-
-
-# Dropped JSON-lines files, one file per micro-batch in file-name order -------
-
-FILE_DELAY = "10 minutes"
-
-
-def file_counted(spark: SparkSession, base: str, windows: W.Windows) -> DataFrame:
-    """Sums over the line ticks a one-file-per-batch stream counts.
-
-    The per-file summary (one row per file, i.e. per micro-batch) is ordered
-    in a single window; it is as small as the number of files.
-    """
-    return counted_window_sums(decode_tick_lines(spark, base), windows, "file", FILE_DELAY)
-
-
-def file_stream_moving_average(spark: SparkSession, base: str) -> DataFrame:
-    return moving_average_of(file_counted(spark, base, W.SLIDING))
-
-
-def file_stream_top_profit(spark: SparkSession, base: str) -> DataFrame:
-    return top_profit_of(file_counted(spark, base, W.SLIDING))
-
-
-def file_stream_top_volume(spark: SparkSession, base: str) -> DataFrame:
-    return top_volume_of(file_counted(spark, base, W.TUMBLING))

@@ -1,56 +1,64 @@
-"""Streaming analyses over a folder of dropped JSON-lines tick files.
+"""Window sums over tick files dropped into a folder, read as they appear.
 
-Files are read as they appear, one file per micro-batch, on event time with
-a watermark: a line whose window closed before its file was read is left out
-of that window. Rejected lines go to a quarantine table written by a
-second, stateless query over the same folder. Both queries checkpoint, so a
-restart skips the files already read.
+Files are read one per micro-batch, oldest first, on event time with a
+watermark: a line whose window closed before its file was read is left out of
+that window. Rejected lines go to a quarantine table written by a second,
+stateless query over the same folder. Both queries checkpoint, so a restart
+skips the files already read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickflow.operators import windows as W
 from tickflow.operators.lines import accepted_lines, classify_lines, quarantined_lines
-from tickflow.session import run_folder, use_utc
-from tickflow.sources.files import read_tick_files
-from tickflow.streaming.app import prepare_run
-from tickflow.streaming.jobs import analysis_stream, read_heartbeats, with_heartbeats
+from tickflow.streaming.app import make_dirs
+from tickflow.streaming.jobs import read_heartbeats, with_heartbeats
 from tickflow.streaming.runner import run_until_closed, start_file_sink, stream_settings
 
 FILE_DELAY = "10 minutes"
 
 
-def file_stream_analysis(
+def window_sums_stream(ticks: DataFrame, windows: W.Windows, delay: str) -> DataFrame:
+    """Each closed window's sums per symbol, once."""
+    measures = [F.sum("open").alias("sum_open"), F.sum("close").alias("sum_close"), F.sum(F.abs("volume")).alias("sum_abs_volume")]
+    sums = W.window_aggregate(
+        ticks.withWatermark("ts", delay), windows, [*measures, F.count("close").alias("n_ticks")], pre_windowed=False, flat=False
+    )
+    return sums.where("n_ticks > 0")
+
+
+def file_feed_sums(
     spark: SparkSession,
-    folder: str,
-    analysis: str,
+    read_lines: Callable[[int | None], DataFrame],
+    run: str,
+    windows: W.Windows,
     delay: str = FILE_DELAY,
-    files_per_batch: int = 1,
-    state_partitions: int | None = None,
+    state_partitions: int = 2,
 ) -> DataFrame:
-    """Run one analysis over every file of ``folder`` and return its final rows.
+    """Read every file there is, close all windows and return their sums per symbol.
 
-    ``state_partitions`` fixes the number of state-store partitions when the
-    query first starts (its checkpoint keeps it afterwards); a feed of small
-    hourly files needs only a few.
+    ``read_lines`` opens the lines as a stream of at most so many files per
+    micro-batch. ``run`` is the folder of the feed's checkpoints and tables;
+    running again with the same one reads only files that are new, and since
+    all windows are closed by then, counts none of their ticks.
+    ``state_partitions`` is fixed when the feed first starts; hourly files need few.
     """
-    use_utc(spark)
-    run = run_folder(spark, f"file-stream-{analysis}")
-    prepare_run(spark, run)
+    make_dirs(spark, f"{run}/heartbeats")
 
     def start():
-        lines = read_tick_files(spark, folder, streaming=True, max_files_per_trigger=files_per_batch)
-        classified = classify_lines(lines)
-        rejects = start_file_sink(
-            quarantined_lines(classified), f"{run}/quarantine", f"{run}/checkpoints/quarantine"
-        )
-        ticks = with_heartbeats(accepted_lines(classified), read_heartbeats(spark, f"{run}/heartbeats"))
-        out = start_file_sink(
-            analysis_stream(ticks, analysis, delay), f"{run}/out", f"{run}/checkpoints/{analysis}"
-        )
-        return [rejects, out]
-
-    with stream_settings(spark, state_partitions):
+        rejects = quarantined_lines(classify_lines(read_lines(None)))
+        ticks = with_heartbeats(accepted_lines(classify_lines(read_lines(1))), read_heartbeats(spark, f"{run}/heartbeats"))
+        return [
+            start_file_sink(rejects, f"{run}/quarantine", f"{run}/checkpoints/quarantine"),
+            start_file_sink(window_sums_stream(ticks, windows, delay), f"{run}/sums", f"{run}/checkpoints/sums"),
+        ]
+
+    # With one stateful step only, Spark drops late rows by the newest watermark, not the one before it.
+    with stream_settings(spark, state_partitions, {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}):
         run_until_closed(spark, start, f"{run}/heartbeats", heartbeat_runs=2)
-    return spark.read.parquet(f"{run}/out")
+    return spark.read.parquet(f"{run}/sums")

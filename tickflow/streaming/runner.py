@@ -102,7 +102,9 @@ def run_until_closed(
 
 
 @contextlib.contextmanager
-def stream_settings(spark: SparkSession, state_partitions: int | None = None) -> Iterator[None]:
+def stream_settings(
+    spark: SparkSession, state_partitions: int | None = None, others: dict[str, str] | None = None
+) -> Iterator[None]:
     """Settings for queries started inside the block, restored afterwards.
 
     Queries run only batches that carry data: between data batches there is
@@ -110,7 +112,7 @@ def stream_settings(spark: SparkSession, state_partitions: int | None = None) ->
     heartbeats close every window anyway. ``state_partitions`` sets the
     shuffle (and state-store) partition count a new checkpoint is created with.
     """
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", **(others or {})}
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     saved = {k: spark.conf.get(k, None) for k in settings}
