@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from tickflow.llm import mixing
 from tickflow.llm.mixing import mix_sources, mixed_documents, settle, source_targets
 
 
@@ -58,6 +59,29 @@ def test_mix_comes_near_targets(spark):
         assert sorted(map(str, rows)) == sorted(map(str, mix_sources(frame.repartition(3), block=block).collect()))
 
 
+def test_only_fractions_are_settled_in_blocks(spark, monkeypatch):
+    """Sources due 0, 1 or 3 copies of every document never pass through a block."""
+    settler = mixing._settler
+
+    def strict(land):
+        settle_block = settler(land)
+
+        def checked(key, rows):
+            assert rows["chance"].between(0, 1, inclusive="neither").all()
+            return settle_block(key, rows)
+
+        return checked
+
+    monkeypatch.setattr(mixing, "_settler", strict)
+    docs = [(i, "w", "short") for i in range(300)] + [(i, None, "void") for i in range(300, 400)] + [(i, "w " * 50, "long") for i in range(400, 600)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    copies = {r.doc_id: r.copies for r in mix_sources(frame, block=50).collect()}
+    assert len(copies) == 600
+    assert {copies[i] for i in range(300)} == {3} and {copies[i] for i in range(300, 400)} == {0}
+    alone = mix_sources(frame.where("source = 'long'"), block=50).collect()
+    assert len(alone) == 200 and {r.copies for r in alone} == {1}
+
+
 def test_mixed_documents_repeat(spark):
     frame = spark.createDataFrame([(i, "w " * 5, s, i) for i, s in enumerate("aaaabbbbbbbbbbbb")], "doc_id long, text string, source string, copies int")
     copies = {r.doc_id: r.copies for r in mix_sources(frame).collect()}

@@ -109,12 +109,14 @@ def mix_sources(documents: DataFrame, most_copies: int = MOST_COPIES, block: int
     place = F.xxhash64("doc_id", "size")
     due = due.select("doc_id", "size", "source_size", "target", F.abs("number").alias("number"), place.alias("place"), F.floor("rate").alias("sure"), (F.col("rate") - F.floor("rate")).alias("chance"))
 
-    decided, undecided = [], due
+    # Sources due a whole number of copies have nothing to settle, whatever their size.
+    due = stored(due, "mix-due")
+    decided, undecided = [due.where("chance = 0")], due.where("chance > 0")
     while True:
-        count = undecided.where("chance > 0 AND chance < 1").groupBy("number").agg(F.ceil(F.count("*") / block).alias("blocks"))
+        count = undecided.groupBy("number").agg(F.ceil(F.count("*") / block).alias("blocks"))
         count = stored(count, "mix-blocks")
         last = (count.agg(F.max("blocks")).first()[0] or 1) == 1
-        parts = undecided.join(count, "number", "left").withColumn("block", F.pmod("place", F.coalesce("blocks", F.lit(1))))
+        parts = undecided.join(count, "number").withColumn("block", F.pmod("place", "blocks"))
         settled = parts.drop("blocks").groupBy("number", "block").applyInPandas(_settler(last), parts.drop("blocks").schema)
         settled = stored(settled.drop("block"), "mix")
         if last:
