@@ -97,3 +97,15 @@ def test_rare_shingles_find_every_similar_pair(spark):
     found = {tuple(r) for r in rare_shingle_pairs(nodes, hashes, 80).collect()}
     assert len(similar) > 500 and similar <= found
     assert all(group[a] != group[b] for a, b in found)
+
+
+def test_tiny_sets_at_the_threshold_are_linked(spark):
+    """Texts of five words and the same with a sixth share 4 of 5 shingles, exactly 80 %."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(1500):
+        words = [f"{rng.randrange(1 << 40):x}" for _ in range(6)]
+        rows += [(2 * i, " ".join(words[:5])), (2 * i + 1, " ".join(words))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()
+    assert len(found) == 3000
+    assert [r.doc_id for r in found if r.component_id != r.doc_id - r.doc_id % 2] == []

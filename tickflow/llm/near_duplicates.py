@@ -30,6 +30,9 @@ BAND_REGISTERS = 8
 MANTISSA_BITS = 4
 #: Standard errors by which an estimate may fall short of the threshold.
 MARGIN = 6
+#: Sets below this size are compared in full: with few different registers,
+#: those that agree by chance can't be told from those that truly agree.
+ESTIMATED_SIZE = 64
 
 _DONORS = np.array([np.random.default_rng(i).permutation(BUCKETS) for i in range(BUCKETS)], np.int16)
 
@@ -203,7 +206,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         """Those of the distinct pairs (a, b) that are similar enough."""
         side = lambda c: classes.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("registers").alias(f"registers_{c}"))
         fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-        likely = pairs.join(side("a"), "a").join(side("b"), "b").where(fits).where(_likely(percent)("registers_a", "registers_b"))
+        likely = pairs.join(side("a"), "a").join(side("b"), "b").where(fits)
+        small = F.least("size_a", "size_b") < ESTIMATED_SIZE
+        likely = likely.where(small | _likely(percent)("registers_a", "registers_b"))
         full = lambda c: sets.select(F.col("doc_id").alias(c), F.col("hashes").alias(f"hashes_{c}"))
         both = likely.select("a", "b", "size_a", "size_b").join(full("a"), "a").join(full("b"), "b")
         common = F.size(F.array_intersect("hashes_a", "hashes_b"))
