@@ -31,3 +31,18 @@ def test_odd_texts(spark):
     assert found[1] == found[2] == found[None]
     assert found[3] == found[4] == found[5] != found[6]
     assert frame.limit(0).withColumn("f", fingerprint("text", lexicon(frame.limit(0)))).collect() == []
+
+
+def test_copies_count_once(spark):
+    """A text that makes up a third of all rows keeps its terms in the lexicon."""
+    rng = random.Random(7)
+    pool = [f"t{i}" for i in range(400)]
+    copied = " ".join(pool[:40])
+    edited = " ".join(pool[:20] + pool[100:120])
+    texts = [copied] * 100 + [" ".join(rng.sample(pool, 40)) for _ in range(199)] + [edited]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    terms = lexicon(frame)
+    assert len(terms.value) == 400
+    pair = spark.createDataFrame([(copied, edited)], "text string, other string")
+    alike = pair.select(likeness(fingerprint("text", terms), fingerprint("other", terms)).alias("alike")).first().alike
+    assert abs(alike - 1 / 3) < 0.2

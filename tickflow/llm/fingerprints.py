@@ -10,19 +10,21 @@ a short text holds hundreds of a long one.
 from __future__ import annotations
 
 import base64
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tickflow.llm.storage import stored
 from tickflow.llm.words import ALPHANUMERIC, blocks, mixed, word_hashes
 
-#: Share of the documents that a term of the lexicon is in. As a text has some
+#: Share of the distinct texts that a term of the lexicon is in. As a text has some
 #: hundred distinct terms, the lower end also bounds the lexicon, to some
 #: hundred thousand terms for any number of documents.
 BAND = (0.001, 0.2)
@@ -34,35 +36,51 @@ FULL = 0.7
 COUNTED_TERMS = 1_000_000
 
 
-def document_frequencies(documents: DataFrame) -> DataFrame:
-    """term (a hash) and n, the number of documents whose text has it."""
+def document_frequencies(documents: DataFrame, copies: Column | None = None) -> DataFrame:
+    """term (a hash) and n, the number of documents whose text has it.
+
+    With ``copies``, the number of rows that hold the same text, each row
+    counts as that part of a document, so ``n`` is of distinct texts.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size = defaultdict(list), 0
 
-        def counted() -> pa.RecordBatch:
-            terms, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.record_batch([pa.array(terms.view(np.int64)), pa.array(n, pa.int64())], ["term", "n"])
+        def counted() -> Iterator[pa.RecordBatch]:
+            for copies, own in held.items():
+                terms, n = np.unique(np.concatenate(own), return_counts=True)
+                yield pa.record_batch([pa.array(terms.view(np.int64)), pa.array(n / copies)], ["term", "n"])
 
         for batch in batches:
+            shared = batch.column(1).to_pylist()
             for first, end, data, offsets in blocks(batch.column(0)):
                 words, rows = word_hashes(data, offsets, ALPHANUMERIC)
-                own = [np.unique(words[rows[i] : rows[i + 1]]) for i in range(end - first)]
-                held += own
-                size += sum(map(len, own))
+                for i in range(end - first):
+                    own = np.unique(words[rows[i] : rows[i + 1]])
+                    held[shared[first + i]].append(own)
+                    size += len(own)
                 if size > 8 * COUNTED_TERMS:
-                    yield counted()
-                    held, size = [], 0
-        if held:
-            yield counted()
+                    yield from counted()
+                    held.clear()
+                    size = 0
+        yield from counted()
 
-    return documents.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    rows = documents.select("text", (F.lit(1) if copies is None else copies).cast("long").alias("copies"))
+    # Rounded, since the parts of a text need not add up to exactly one.
+    return rows.mapInArrow(count, "term long, n double").groupBy("term").agg(F.round(F.sum("n"), 6).alias("n"))
 
 
 def lexicon(documents: DataFrame, band: tuple[float, float] = BAND) -> Broadcast:
-    """The sorted terms within the band, over all documents."""
-    total = documents.count()
-    terms = document_frequencies(documents).where((F.col("n") >= band[0] * total) & (F.col("n") <= band[1] * total))
+    """The sorted terms within the band, over all distinct texts.
+
+    A text counts once however many copies it has, so a large group of copies
+    can't push its own terms out of the band.
+    """
+    texts = documents.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    sizes = texts.groupBy("key").agg(F.count("*").alias("copies"))
+    total = sizes.count()
+    repeated = stored(sizes.where("copies > 1"), "repeated-texts")
+    terms = document_frequencies(texts.join(repeated, "key", "left"), F.coalesce("copies", F.lit(1))).where((F.col("n") >= band[0] * total) & (F.col("n") <= band[1] * total))
     found = np.sort(terms.select("term").toPandas()["term"].to_numpy(np.int64).view(np.uint64))
     return documents.sparkSession.sparkContext.broadcast(found)
 
