@@ -65,6 +65,19 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = end
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first byte of each word, the byte after its last, and the word offsets of the rows."""
+    is_word = np.zeros(len(data) + 2, bool)
+    is_word[1:-1] = inside[data]
+    begins = is_word[1:] & ~is_word[:-1]
+    ends = is_word[:-1] & ~is_word[1:]
+    # A word that reaches the end of its row ends there, and the next row begins a new one.
+    joined = offsets[is_word[offsets] & is_word[offsets + 1]]
+    begins[joined] = ends[joined] = True
+    starts = np.flatnonzero(begins)
+    return starts, np.flatnonzero(ends), np.searchsorted(starts, offsets)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word, ASCII capitals lowered, and the word offsets of the rows.
 
