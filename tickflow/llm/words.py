@@ -19,7 +19,8 @@ ALPHANUMERIC = np.array([c >= 0x80 or chr(c).isalnum() for c in range(256)])
 NON_BLANK = np.array([c != 0x20 and not 0x09 <= c <= 0x0D for c in range(256)])
 
 _LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)])
-_BYTE_CODES = np.random.default_rng(20_231).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
+_EXACT_CODES = np.random.default_rng(20_231).integers(1, 1 << 63, 256, dtype=np.uint64)
+_BYTE_CODES = _EXACT_CODES[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -78,13 +79,14 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tup
     return starts, np.flatnonzero(ends), np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word, ASCII capitals lowered, and the word offsets of the rows.
+def word_hashes(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, ASCII capitals lowered unless ``exact``, and the word offsets of the rows.
 
     ``inside`` says of every byte value whether it is part of a word. Equal
     words have equal hashes; a text of any length takes bounded scratch space
     besides its words, since it is cut at word ends.
     """
+    byte_codes = _EXACT_CODES if exact else _BYTE_CODES
     hashes, starts, at = [], [], 0
     while at < len(data):
         end = min(len(data), at + BLOCK_BYTES)
@@ -102,7 +104,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tu
         begins[rows] = is_word[rows]
         found = np.flatnonzero(begins)
         if len(found):
-            codes = np.where(is_word, _BYTE_CODES[part], np.uint64(0))
+            codes = np.where(is_word, byte_codes[part], np.uint64(0))
             codes *= powers(_BASE, len(part))[: len(part)]
             hashes.append(mixed(np.add.reduceat(codes, found) * powers(_BASE_INVERSE, len(part))[found]))
             starts.append(found + at)
