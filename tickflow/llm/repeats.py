@@ -52,6 +52,9 @@ class Shard:
         hashes, places = hashes[order], places[order]
         first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)])
         last = np.append(first[1:], len(hashes))[: len(first)] - 1
+        # Neighbours in the text are alike in all but the hash, which keeps the shuffle small.
+        by_place = np.argsort(places[first])
+        first, last = first[by_place], last[by_place]
         columns = [np.full(len(first), number, np.int32), hashes[first].view(np.int64), places[first].astype(np.int32), self.ids[places[first]], self.ids[places[last]]]
         return pa.table(list(map(pa.array, columns)), ["shard", "hash", "place", "low", "high"])
 
