@@ -31,9 +31,13 @@ def arrival_batches(ticks: DataFrame, batch: str = BATCH) -> DataFrame:
     return ticks.withColumn("batch", F.window("arrival", batch).start)
 
 
-def counted(spark: SparkSession, base: str, windows: W.Windows, delay: str = DELAY) -> DataFrame:
-    ticks = arrival_batches(event_ticks(spark, base))
-    return counted_window_sums(ticks, windows, "batch", delay, bucket=utc_day(F.col("batch")))
+def counted_sums(ticks: DataFrame, windows: W.Windows, delay: str = DELAY) -> DataFrame:
+    """Window sums per symbol over the ticks that the live job counts."""
+    return counted_window_sums(arrival_batches(ticks), windows, "batch", delay, bucket=utc_day(F.col("batch")))
+
+
+def counted(spark: SparkSession, base: str, windows: W.Windows) -> DataFrame:
+    return counted_sums(event_ticks(spark, base), windows)
 
 
 def moving_average_of(sums: DataFrame) -> DataFrame:

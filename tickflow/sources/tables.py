@@ -16,13 +16,15 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread a scan that is a single partition.
+def spread(df: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Hash-spread a scan that would run in fewer than ``tasks`` tasks.
 
-    Such a table is one small or unsplittable file, and a single task would
-    parse all of it. Scans of more partitions are left as they are, so what
-    is shuffled never exceeds one file split.
+    A small or unsplittable file is read by few tasks, however many splits it
+    counts, and they would do all the parsing. By default there are as many
+    tasks as the session runs at once. A scan with more splits than that is
+    left as it is, so what is shuffled stays a small part of a large table.
     """
-    if df.rdd.getNumPartitions() > 1:
+    tasks = tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= tasks:
         return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+    return df.repartition(tasks, *keys)
