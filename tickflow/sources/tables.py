@@ -17,14 +17,16 @@ def table_path(base: str, name: str) -> str:
 
 
 def spread(df: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
-    """Hash-spread a scan that would run in fewer than ``tasks`` tasks.
-
-    A small or unsplittable file is read by few tasks, however many splits it
-    counts, and they would do all the parsing. By default there are as many
-    tasks as the session runs at once. A scan with more splits than that is
-    left as it is, so what is shuffled stays a small part of a large table.
+    """Hash-spread a scan that may keep fewer than ``tasks`` tasks busy.
+
+    Spark cuts a small table into a split for each core, but a Parquet row
+    group is read by one task, so a single one of them may do all the parsing.
+    Only when there are many more splits than cores are they of full size and
+    hold rows each; such a scan is left as it is. What is shuffled therefore
+    never exceeds two splits for each task. By default there are as many tasks
+    as the session runs at once.
     """
     tasks = tasks or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= tasks:
+    if df.rdd.getNumPartitions() > 2 * tasks:
         return df
     return df.repartition(tasks, *keys)
