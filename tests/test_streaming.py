@@ -144,3 +144,43 @@ def test_file_feed_matches_brute_force_and_restarts(spark, small):
         assert len(rows) == len(got) and set(got) == set(want)
         assert all(abs(got[k] - v) <= 1e-9 * abs(v) + 1e-9 for k, v in want.items())
     assert spark.read.parquet(f"{run}/quarantine").count() == classify_lines(lines).where("reason IS NOT NULL").count()
+
+
+def _leaders(sums):
+    """The best symbol of each window: largest rounded sum, then the smallest symbol, null first."""
+    best = {}
+    for (start, symbol), value in sums.items():
+        rank = (-round(value, 6), symbol is not None, symbol or "")
+        best[start] = min(best.get(start, (rank, symbol)), (rank, symbol), key=lambda b: b[0])
+    return {start: symbol for start, (_, symbol) in best.items()}
+
+
+def test_live_file_feed_matches_brute_force_and_restarts(spark, small):
+    """JSON-lines files read one by one; a restart finds nothing new."""
+    from tickflow.operators.lines import accepted_lines, classify_lines
+    from tickflow.plans.file_feed import folder_results
+    from tickflow.sources.files import read_tick_files, write_tick_files
+    from tickflow.sources.tables import table
+
+    lines = table(spark, small, "tick_lines")
+    names = sorted(r.file for r in lines.select("file").distinct().collect())[:8]
+    lines = lines.where(F.col("file").isin(names))
+    ticks = [dict(r.asDict(), ts=ref.as_utc(r["ts"])) for r in accepted_lines(classify_lines(lines)).collect()]
+    replay = lambda slide, value: _replay_brute_force(ticks, lambda t: t["file"], 600_000_000, 10, slide, value)
+    averages = replay(5, lambda t: t["close"])
+    leaders = {"top_profit": _leaders(replay(5, lambda t: t["close"] - t["open"])), "top_volume": _leaders(replay(10, lambda t: abs(t["volume"])))}
+
+    run = _folder()
+    write_tick_files(lines, f"{run}/feed")
+    stored = {(r.file, r.line_no, r.value) for r in read_tick_files(spark, f"{run}/feed").collect()}
+    assert stored == {(r.file, r.line_no, r.value or "") for r in lines.collect()}
+    for _ in range(2):  # the second run finds no new files
+        rows = folder_results(spark, f"{run}/feed", run).collect()
+        start = lambda r: ref.micros(ref.as_utc(r["window_start"]))
+        got = {(start(r), r.symbol): r.value for r in rows if r.analysis == "moving_average"}
+        assert set(got) == set(averages)
+        assert all(abs(got[k] - v / 10) <= 1e-9 * abs(v) + 1e-9 for k, v in averages.items())
+        for name, want in leaders.items():
+            assert {start(r): r.symbol for r in rows if r.analysis == name} == want
+        assert len(rows) == len(averages) + sum(map(len, leaders.values()))
+    assert spark.read.parquet(f"{run}/quarantine").count() == classify_lines(lines).where("reason IS NOT NULL").count()

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tickflow.operators import windows as W
 from tickflow.plans.late import moving_average_of, top_profit_of, top_volume_of
 from tickflow.session import run_folder, use_utc
+from tickflow.sources.files import read_tick_files, set_order, write_tick_files
 from tickflow.sources.tables import table
-from tickflow.streaming.file_feed import file_feed_sums
+from tickflow.streaming.file_feed import file_feed_results, file_feed_sums
 
 LINES_SCHEMA = "file string, line_no long, value string"
 
@@ -21,13 +22,10 @@ def export_files(lines: DataFrame, folder: str) -> None:
     """
     spark = lines.sparkSession
     lines.withColumn("name", F.col("file")).repartition("name").write.partitionBy("name").parquet(folder)
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     written = spark.read.schema(LINES_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
     paths = written.select("file", F.col("_metadata.file_path").alias("path")).distinct().orderBy("file")
     for second, row in enumerate(paths.toLocalIterator(), 1):
-        files.setTimes(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row["path"])), second * 1000, -1)
+        set_order(spark, row["path"], second)
 
 
 def feed_sums(spark: SparkSession, run: str, windows: W.Windows) -> DataFrame:
@@ -59,3 +57,20 @@ def file_stream_top_profit(spark: SparkSession, base: str) -> DataFrame:
 
 def file_stream_top_volume(spark: SparkSession, base: str) -> DataFrame:
     return top_volume_of(stored_feed_sums(spark, base, W.TUMBLING))
+
+
+def folder_results(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """All three analyses of the JSON-lines files in ``folder``, those read before by ``run`` excepted."""
+
+    def read_lines(files_per_batch: int | None) -> DataFrame:
+        return read_tick_files(spark, folder, streaming=True, max_files_per_trigger=files_per_batch)
+
+    return file_feed_results(spark, read_lines, run)
+
+
+def file_feed_live(spark: SparkSession, base: str) -> DataFrame:
+    """Every analysis result of the feed, read live from its JSON-lines files, one at a time."""
+    use_utc(spark)
+    run = run_folder(spark, "file-feed")
+    write_tick_files(table(spark, base, "tick_lines"), f"{run}/feed")
+    return folder_results(spark, f"{run}/feed", run)

@@ -53,10 +53,45 @@ def read_tick_files(
     """
     options = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": glob}
     if streaming:
-        reader = spark.readStream.format("text").options(**options)
+        # Files that waited long are read too, however much newer others are.
+        reader = spark.readStream.format("text").options(maxFileAge="36500d", **options)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         files = reader.load(folder)
     else:
         files = spark.read.format("text").options(**options).load(folder)
     return split_lines(files, folder)
+
+
+def write_tick_files(lines: DataFrame, folder: str) -> None:
+    """Write rows of (file, line_no, value) as the files that they name, below ``folder``.
+
+    A stream takes files by their time of modification. Those are set to
+    follow the names; a store that keeps no such times is refused, since it
+    would feed the files in any order.
+    """
+    spark = lines.sparkSession
+    parts = f"{folder}-parts"
+    in_order = lines.select(F.col("file").alias("name"), "line_no", "value").repartition("name").sortWithinPartitions("name", "line_no")
+    in_order.select("name", "value").write.partitionBy("name").text(parts)
+
+    written = spark.read.schema("value string, name string").text(parts)
+    paths = written.select("name", F.col("_metadata.file_path").alias("path")).distinct().orderBy("name")
+    for second, row in enumerate(paths.toLocalIterator(), 1):
+        set_order(spark, row["path"], second, f"{folder}/{row['name']}")
+
+
+def set_order(spark: SparkSession, uri: str, second: int, name: str | None = None) -> None:
+    """Let a stream take the file at ``uri`` as the ``second``-th, after moving it to ``name`` if given."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if name:
+        target = jvm.org.apache.hadoop.fs.Path(name)
+        store.mkdirs(target.getParent())
+        if not store.rename(path, target):
+            raise RuntimeError(f"could not write {name}")
+        path = target
+    store.setTimes(path, second * 1000, -1)
+    if store.getFileStatus(path).getModificationTime() != second * 1000:
+        raise RuntimeError(f"the store of {uri} keeps no modification times, so files can't be fed in order")

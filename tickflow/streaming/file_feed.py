@@ -5,6 +5,10 @@ watermark: a line whose window closed before its file was read is left out of
 that window. Rejected lines go to a quarantine table written by a second,
 stateless query over the same folder. Both queries checkpoint, so a restart
 skips the files already read.
+
+All three analyses can share one window state, since every tumbling window is
+also a sliding one. Closed windows are written once, and each analysis reads
+them as a stream of its own into its own result table.
 """
 
 from __future__ import annotations
@@ -16,9 +20,10 @@ from pyspark.sql import functions as F
 
 from tickflow.operators import windows as W
 from tickflow.operators.lines import accepted_lines, classify_lines, quarantined_lines
+from tickflow.operators.results import COLUMNS, analysis_rows
 from tickflow.streaming.app import make_dirs
-from tickflow.streaming.jobs import read_heartbeats, with_heartbeats
-from tickflow.streaming.runner import run_until_closed, start_file_sink, stream_settings
+from tickflow.streaming.jobs import ANALYSES, read_heartbeats, with_heartbeats
+from tickflow.streaming.runner import await_all, run_until_closed, start_batches, start_file_sink, stream_settings
 
 FILE_DELAY = "10 minutes"
 
@@ -62,3 +67,43 @@ def file_feed_sums(
     with stream_settings(spark, state_partitions, {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}):
         run_until_closed(spark, start, f"{run}/heartbeats", heartbeat_runs=2)
     return spark.read.parquet(f"{run}/sums")
+
+
+SUMS_SCHEMA = (
+    "window struct<start: timestamp, end: timestamp>, symbol string, sum_open double, sum_close double, sum_abs_volume double, n_ticks long"
+)
+
+
+def result_handler(run: str, analysis: str) -> Callable[[DataFrame, int], None]:
+    """Write an analysis of the windows that closed; a batch that is repeated replaces its own output.
+
+    All symbols of a window close together, so a batch always has whole windows.
+    """
+
+    def handle(sums: DataFrame, batch_id: int) -> None:
+        sliding = W.flatten(sums)
+        tumbling = sliding.where(F.window("window_start", W.TUMBLING.length).start == F.col("window_start"))
+        rows = analysis_rows(sliding, tumbling).where(F.col("analysis") == analysis).select(*COLUMNS)
+        rows.write.mode("overwrite").parquet(f"{run}/results/{analysis}/batch-{batch_id:09d}")
+
+    return handle
+
+
+def start_results(spark: SparkSession, run: str, trigger: dict | None = None) -> list:
+    """One query for each analysis over the windows that the feed has closed."""
+    return [
+        start_batches(spark.readStream.schema(SUMS_SCHEMA).parquet(f"{run}/sums"), result_handler(run, name), f"{run}/checkpoints/{name}", trigger)
+        for name in ANALYSES
+    ]
+
+
+def file_feed_results(spark: SparkSession, read_lines: Callable[[int | None], DataFrame], run: str) -> DataFrame:
+    """Read every file there is, close all windows and return the results of the three analyses.
+
+    ``read_lines`` and ``run`` are as in :func:`file_feed_sums`. The result
+    tables lie in ``<run>/results``, one folder for each analysis.
+    """
+    file_feed_sums(spark, read_lines, run, W.SLIDING)
+    await_all(start_results(spark, run))
+    schema = "analysis string, window_start timestamp, window_end timestamp, symbol string, value double"
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{run}/results")
