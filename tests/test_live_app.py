@@ -13,7 +13,7 @@ from tickflow.operators import reports as R
 from tickflow.operators import windows as W
 from tickflow.operators.decode import accepted, classify_messages
 from tickflow.schema import MESSAGE_SCHEMA
-from tickflow.sources.kafka import read_topic_table
+from tickflow.sources.kafka import arrival_stamped, read_topic_table
 from tickflow.streaming import app
 from tickflow.streaming.jobs import read_heartbeats
 from tickflow.streaming.runner import await_all, drop_heartbeat
@@ -99,6 +99,30 @@ def test_live_clock_counts_old_messages(spark):
     assert _reported(spark, run) == want
 
 
+def test_messages_stamped_by_producers_count_when_read(spark):
+    """Stamped hours before they are read, long after the windows of that time closed."""
+    run, topic, clock = _run(spark), tempfile.mkdtemp(), tempfile.mkdtemp()
+    now = dt.datetime.now(dt.timezone.utc)
+
+    def run_once(beat=None):
+        if beat:
+            drop_heartbeat(spark, clock, beat)
+        messages = arrival_stamped(read_topic_table(spark, topic, streaming=True))
+        app.start_ingest(messages, run, beats=read_heartbeats(spark, clock)).awaitTermination()
+        await_all(app.start_outputs(spark, run, live_heartbeats=True))
+
+    run_once(now)
+    late = _messages(spark, now - dt.timedelta(hours=2), 10)
+    late.withColumn("timestampType", F.lit(0)).write.mode("append").parquet(topic)
+    run_once(now + dt.timedelta(hours=1))
+    run_once()  # a restart reports nothing twice
+    found = app.read_reports(spark, run)
+    assert found.where("analysis = 'top_volume'").count() == 1
+    averages = found.where("analysis = 'moving_average'")
+    assert averages.where(F.col("window_end") > F.lit(now)).count() == averages.count() == 2
+    assert all(r.line.endswith(str(sum(range(100, 110)) / 10)) for r in averages.collect())
+
+
 def test_preview_of_a_minute_read_in_two_batches(spark, capsys):
     run = _run(spark)
     start = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)

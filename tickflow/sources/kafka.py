@@ -89,6 +89,18 @@ def subscribe(records: DataFrame, topic: str) -> DataFrame:
     return records.where(F.col("topic") == F.lit(topic)).select(*S.MESSAGE_COLUMNS)
 
 
+def arrival_stamped(records: DataFrame) -> DataFrame:
+    """A stream's records, each with the time at which it arrived as its timestamp.
+
+    Topics that brokers stamp hold that time. Where producers stamp (time
+    stamp type 0, Kafka's default), a message may be hours older than its
+    arrival, and counts as arriving when its micro-batch reads it. Spark keeps
+    that time in the checkpoint, so a repeated batch gets the same one.
+    """
+    by_broker = F.col("timestampType") == 1
+    return records.withColumn("timestamp", F.when(by_broker, F.col("timestamp")).otherwise(F.current_timestamp()))
+
+
 def message_payloads(records: DataFrame) -> DataFrame:
     """Each message's payload as UTF-8 text, nothing else."""
     return records.select(F.col("value").cast("string").alias("value"))

@@ -34,7 +34,7 @@ from tickflow import schema as S
 from tickflow.operators.decode import classify_messages
 from tickflow.operators.reports import batch_preview, first_of_batch
 from tickflow.session import run_folder, shared_root, use_utc
-from tickflow.sources.kafka import read_kafka
+from tickflow.sources.kafka import arrival_stamped, read_kafka
 from tickflow.streaming.jobs import (
     ANALYSES,
     analysis_stream,
@@ -342,7 +342,7 @@ def start_live(
 ) -> list:
     """Start ingest and all outputs on the arrival clock; they run until stopped."""
     trigger = {"processingTime": interval}
-    ingest = start_ingest(messages, run, "arrival", trigger, rate_heartbeats(spark))
+    ingest = start_ingest(arrival_stamped(messages), run, "arrival", trigger, rate_heartbeats(spark))
     return [ingest, *start_outputs(spark, run, "arrival", delay, echo=True, trigger=trigger, live_heartbeats=True)]
 
 
