@@ -123,6 +123,19 @@ def test_messages_stamped_by_producers_count_when_read(spark):
     assert all(r.line.endswith(str(sum(range(100, 110)) / 10)) for r in averages.collect())
 
 
+def test_commits_follow_the_staged_batches(spark):
+    """Stopped in mid-input, the log holds what was staged, and the next run continues there."""
+    run, topic = _run(spark), tempfile.mkdtemp()
+    start = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    assert app.committed_start(spark, run, "t") is None
+    for first, end in ((0, 7), (7, 12)):
+        _messages(spark, start, end - first, first).write.mode("append").parquet(topic)
+        app.start_ingest(read_topic_table(spark, topic, streaming=True), run).awaitTermination()
+        app.start_commits(spark, run, "g").awaitTermination()
+        assert json.loads(app.committed_start(spark, run, "t")) == {"t": {"0": end}}
+    assert app.committed_start(spark, run, "other") is None
+
+
 def test_preview_of_a_minute_read_in_two_batches(spark, capsys):
     run = _run(spark)
     start = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)

@@ -21,6 +21,7 @@ CASES = [
     (offsets.committed_positions, offsets.COMMITTED_POSITIONS_SQL),
     (offsets.resume_backlog_counts, offsets.RESUME_BACKLOG_COUNTS_SQL),
     (offsets.consumer_resume_backlog, offsets.CONSUMER_RESUME_BACKLOG_SQL),
+    (offsets.live_group_commits, offsets.LIVE_GROUP_COMMITS_SQL),
     (backfill.archive_backfill_analyses, backfill.ARCHIVE_BACKFILL_ANALYSES_SQL),
 ]
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUP_KEY = ["group_id", "topic", "partition"]
@@ -132,3 +132,42 @@ def next_commits(batch: DataFrame, group_id: str) -> DataFrame:
         F.lit(None).cast("string").alias("metadata"),
         F.current_timestamp().alias("commit_ts"),
     )
+
+
+def batch_times(messages: DataFrame, first: Column) -> DataFrame:
+    """``messages`` with batch_time, the first full minute from ``first`` on whose trigger reads them.
+
+    A trigger reads each partition on to the last message, by offset, that is
+    stamped before it. So a message is read as soon as it or any later one is
+    older than the trigger: the earliest stamp from it on decides. That is
+    found block by block of offsets and then across blocks, so a busy
+    partition is spread over many tasks.
+    """
+    blocks = messages.withColumn("_block", F.floor(F.col("offset") / OFFSET_BLOCK))
+    onward = Window.partitionBy("topic", "partition", "_block").orderBy(F.desc("offset"))
+    later = Window.partitionBy("topic", "partition").orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.groupBy("topic", "partition", "_block").agg(F.min("timestamp").alias("_first"))
+    starts = starts.withColumn("_later", F.min("_first").over(later)).drop("_first")
+    earliest = F.least(F.min("timestamp").over(onward), F.col("_later"))
+    timed = blocks.join(starts, ["topic", "partition", "_block"]).withColumn("earliest", earliest)
+    after = F.date_trunc("minute", "earliest") + F.expr("INTERVAL 1 MINUTE")
+    return timed.withColumn("batch_time", F.greatest(after, first)).drop("_block", "_later")
+
+
+def group_batches(messages: DataFrame, positions: DataFrame, first: Column) -> DataFrame:
+    """What one group reads from its positions on, with the batch_time of each message.
+
+    Where the group has no usable position, it starts after the last message
+    stamped before ``first``. ``positions`` are as in :func:`backlog_messages`.
+    """
+    p = positions.select("topic", "partition", "position")
+    timed = batch_times(messages, first).join(F.broadcast(p), ["topic", "partition"])
+    unread = F.when(F.col("position").isNull(), F.col("earliest") >= first).otherwise(F.col("offset") >= F.col("position"))
+    return timed.where(unread).drop("earliest", "position")
+
+
+def batch_commits(batches: DataFrame, group_id: str) -> DataFrame:
+    """The commits of a group after each batch: one past the last message read, and how many were."""
+    read = batches.groupBy("topic", "partition", F.col("batch_time").alias("commit_ts"))
+    read = read.agg((F.max("offset") + 1).alias("offset"), F.count("*").alias("messages"))
+    return read.select(F.lit(group_id).alias("group_id"), "topic", "partition", "offset", "commit_ts", "messages")

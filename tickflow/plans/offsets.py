@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.operators import offsets as O
 from tickflow.operators import reports as R
@@ -54,6 +55,21 @@ JOIN ({_RESUME_POSITIONS_SQL}) p
 WHERE p.group_id = 'tick-audit' AND m.topic = 'market.ticks'
 """
 
+LIVE_GROUP_COMMITS_SQL = f"""
+WITH timed AS (
+  SELECT m.*, min("timestamp") OVER (
+    PARTITION BY "partition" ORDER BY "offset" DESC ROWS UNBOUNDED PRECEDING) AS earliest
+  FROM tick_messages m WHERE topic = 'market.ticks'
+)
+SELECT p.group_id, t.topic, t."partition", max(t."offset") + 1 AS "offset",
+       greatest(date_trunc('minute', earliest) + INTERVAL 1 MINUTE, TIMESTAMP '2025-03-09 00:00:00') AS commit_ts,
+       count(*) AS messages
+FROM timed t JOIN ({_RESUME_POSITIONS_SQL}) p USING (topic, "partition")
+WHERE p.group_id = 'tick-audit'
+  AND CASE WHEN p.position IS NULL THEN earliest >= TIMESTAMP '2025-03-09 00:00:00' ELSE t."offset" >= p.position END
+GROUP BY ALL
+"""
+
 
 def committed_positions(spark: SparkSession, base: str) -> DataFrame:
     """Current committed position of every group, topic and partition."""
@@ -86,6 +102,13 @@ def catch_up(spark: SparkSession, base: str, group_id: str, topic: str) -> str:
     out = run_folder(spark, "catch-up")
     group_backlog(spark, base, group_id, topic).write.parquet(f"{out}/messages")
     messages = spark.read.parquet(f"{out}/messages")
+    write_reports(spark, messages, out)
+    O.next_commits(messages, group_id).write.parquet(f"{out}/commits")
+    return out
+
+
+def write_reports(spark: SparkSession, messages: DataFrame, out: str) -> None:
+    """Decode messages on the arrival clock; write rejects, results and report lines below ``out``."""
     write_analyses(spark, classify_messages(messages, clock="arrival"), out)
     reporters = {
         "moving_average": R.report_moving_average,
@@ -96,8 +119,6 @@ def catch_up(spark: SparkSession, base: str, group_id: str, topic: str) -> str:
     for name, report in reporters.items():
         rows = spark.read.parquet(f"{out}/{name}").withColumnRenamed("value", measures[name])
         written_report(report(rows), f"{out}/reports/{name}")
-    O.next_commits(messages, group_id).write.parquet(f"{out}/commits")
-    return out
 
 
 def consumer_resume_backlog(
@@ -112,3 +133,23 @@ def group_catch_up_reports(
 ) -> DataFrame:
     """What a restarted group reports of the time it missed, on the arrival clock."""
     return read_results(spark, catch_up(spark, base, group_id, topic))
+
+
+def live_group_commits(
+    spark: SparkSession, base: str, group_id: str = "tick-audit", topic: str = TICK_TOPIC, first: str = "2025-03-09 00:00:00"
+) -> DataFrame:
+    """The commits of a group that runs from ``first`` on, with a batch every full minute.
+
+    The group starts at its committed positions. What it reads is written with
+    the minute of its batch, then decoded and reported; the commits come last,
+    so a run that stops earlier has committed nothing that it didn't report.
+    """
+    use_utc(spark)
+    out = run_folder(spark, "group-run")
+    messages = subscribe(table(spark, base, "tick_messages"), topic)
+    positions = O.resume_positions(table(spark, base, "offset_commits").where(F.col("topic") == topic), messages, group_id)
+    O.group_batches(messages, positions, F.lit(first).cast("timestamp")).write.parquet(f"{out}/messages")
+    batches = spark.read.parquet(f"{out}/messages")
+    write_reports(spark, batches, out)
+    O.batch_commits(batches, group_id).write.parquet(f"{out}/commits")
+    return spark.read.parquet(f"{out}/commits")

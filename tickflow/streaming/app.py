@@ -8,6 +8,7 @@ Layout of one application run under its folder ``<run>``::
                             one folder per batch
     <run>/reports/<name>/   report rows of each analysis, one folder per batch
     <run>/report_text/<name>/  the same lines as plain text
+    <run>/commits/          the group's positions after every batch that was staged
     <run>/heartbeats/       end-of-input heartbeats (see tickflow.streaming.jobs)
     <run>/checkpoints/<q>/  one checkpoint per query
 
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow import schema as S
+from tickflow.operators import offsets as O
 from tickflow.operators.decode import classify_messages
 from tickflow.operators.reports import batch_preview, first_of_batch
 from tickflow.session import run_folder, shared_root, use_utc
@@ -203,6 +205,29 @@ def report_handler(run: str, name: str) -> Callable[[DataFrame, int], None]:
     return handle
 
 
+COMMIT_SCHEMA = "group_id string, topic string, partition int, offset long, metadata string, commit_ts timestamp"
+
+
+def start_commits(spark: SparkSession, run: str, group_id: str, trigger: dict | None = None):
+    """Log the group's positions after every staged batch, rejected messages included.
+
+    What is staged outlives a stop and is reported from there, so it counts as read.
+    """
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        O.next_commits(batch, group_id).write.mode("overwrite").parquet(f"{run}/commits/batch-{batch_id:09d}")
+
+    staged = spark.readStream.schema(INGEST_SCHEMA).parquet(f"{run}/ingest").where(F.col("outcome") != "heartbeat")
+    return start_batches(staged, commit, f"{run}/checkpoints/commits", trigger)
+
+
+def committed_start(spark: SparkSession, run: str, topic: str) -> str | None:
+    """The ``startingOffsets`` at which the commit log of ``run`` continues; none if it has no commits."""
+    commits = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{run}/commits")
+    positions = O.committed_positions(commits.where(F.col("topic") == topic)).withColumnRenamed("offset", "position")
+    return None if positions.isEmpty() else O.starting_offsets(positions, topic)
+
+
 def start_outputs(
     spark: SparkSession,
     run: str,
@@ -257,7 +282,7 @@ def read_preview(spark: SparkSession, run: str) -> DataFrame:
 
 
 def prepare_run(spark: SparkSession, run: str) -> None:
-    for sub in ("ingest", "heartbeats", "reports", "report_text", "preview"):
+    for sub in ("ingest", "heartbeats", "reports", "report_text", "preview", "commits"):
         make_dirs(spark, f"{run}/{sub}")
 
 
@@ -338,12 +363,13 @@ def launch(
 
 
 def start_live(
-    spark: SparkSession, messages: DataFrame, run: str, interval: str = "1 minute", delay: str = ARRIVAL_DELAY
+    spark: SparkSession, messages: DataFrame, run: str, interval: str = "1 minute", delay: str = ARRIVAL_DELAY, group_id: str = "tickflow"
 ) -> list:
-    """Start ingest and all outputs on the arrival clock; they run until stopped."""
+    """Start ingest, the group's commits and all outputs on the arrival clock; they run until stopped."""
     trigger = {"processingTime": interval}
     ingest = start_ingest(arrival_stamped(messages), run, "arrival", trigger, rate_heartbeats(spark))
-    return [ingest, *start_outputs(spark, run, "arrival", delay, echo=True, trigger=trigger, live_heartbeats=True)]
+    outputs = start_outputs(spark, run, "arrival", delay, echo=True, trigger=trigger, live_heartbeats=True)
+    return [ingest, start_commits(spark, run, group_id, trigger), *outputs]
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -353,7 +379,8 @@ def main(argv: list[str] | None = None) -> None:
     every batch and writes the three reports, until stopped. The first start
     of a group reads from ``spark.tickflow.startingOffsets`` (see
     :func:`tickflow.operators.offsets.starting_offsets`), by default the latest
-    offset; later ones continue from the checkpoint.
+    offset; later ones continue from the checkpoint, or from the group's
+    commits if the checkpoint was removed.
     """
     servers, topic, group_id = launch_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("tick-analysis").getOrCreate()
@@ -361,8 +388,8 @@ def main(argv: list[str] | None = None) -> None:
     # A fixed folder per group: a restart resumes from the same checkpoints.
     run = f"{shared_root(spark)}/tick-app/{group_id}"
     prepare_run(spark, run)
-    first = spark.conf.get("spark.tickflow.startingOffsets", "latest")
-    queries = start_live(spark, read_kafka(spark, servers, topic, group_id, starting_offsets=first), run)
+    first = committed_start(spark, run, topic) or spark.conf.get("spark.tickflow.startingOffsets", "latest")
+    queries = start_live(spark, read_kafka(spark, servers, topic, group_id, starting_offsets=first), run, group_id=group_id)
     try:
         spark.streams.awaitAnyTermination()
     finally:
