@@ -1,47 +1,70 @@
 import math
+import random
+from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.llm.quality import discounts, document_quality, good_documents, gram_codes, judge_quality, log_probabilities
-from tickflow.llm.words import blocks
-
-
-def by_hand(counts, gram):
-    """Probability of the last character, by the textbook recursion over a dict of counts."""
-    if not gram:
-        return 1 / 128
-    own = sum(n for g, n in counts.items() if g[:-1] == gram[:-1])
-    lower = {}
-    for g in counts:
-        lower[g[1:]] = lower.get(g[1:], 0) + 1
-    rest = by_hand(lower if len(gram) > 1 else {}, gram[1:])
-    if not own:
-        return rest
-    off = discounts(np.array(list(counts.values())))
-    spared = sum(off[min(n, 3)] for g, n in counts.items() if g[:-1] == gram[:-1])
-    n = counts.get(gram, 0)
-    return max(n - off[min(n, 3)], 0) / own + spared / own * rest
-
-
-def test_probabilities_match_the_recursion():
-    import pyarrow as pa
-
-    text = "the cat sat on the mat that the rat ate\n" * 2 + "and then some"
-    (_, _, data, offsets), = blocks(pa.array([text]))
-    grams, rows = gram_codes(data, offsets)
-    padded = "\n\n" + text
-    assert grams.tolist() == [sum(ord(padded[i + 2 - b]) * 128**b for b in range(3)) for i in range(len(text))]
-    counts = np.bincount(grams, minlength=128**3).reshape(128, 128, 128)
-    logs = log_probabilities(counts)
-    known = {}
-    for i in range(len(text)):
-        g = padded[i : i + 3]
-        known[g] = known.get(g, 0) + 1
-    for gram in ("the", "at ", "tha", "xyz", "\n\nt", "thz"):
-        assert math.exp(logs[tuple(map(ord, gram))]) == pytest.approx(by_hand(known, gram), rel=1e-4)
-    assert np.exp(logs[ord("t"), ord("h")]).sum() == pytest.approx(1, rel=1e-4)
+from tickflow.llm import quality
+from tickflow.llm.quality import document_quality, good_documents, judge_quality
+
+
+def units(text):
+    """The text's UTF-16 units, as characters."""
+    raw = text.encode("utf-16-le")
+    return "".join(chr(raw[i] + 256 * raw[i + 1]) for i in range(0, len(raw), 2))
+
+
+def runs(text):
+    padded = "\n\n\n" + units(text)
+    return [padded[i : i + 4] for i in range(len(padded) - 3)]
+
+
+class Recursion:
+    """Modified Kneser-Ney by the textbook recursion over dicts of counts."""
+
+    def __init__(self, texts):
+        self.levels = {4: Counter(g for text in texts for g in runs(text))}
+        for size in (3, 2, 1):
+            self.levels[size] = Counter(g[1:] for g in self.levels[size + 1])
+        self.off = {}
+        for size, level in self.levels.items():
+            n1, n2, n3, n4 = (max(1, sum(n == k for n in level.values())) for k in (1, 2, 3, 4))
+            y = n1 / (n1 + 2 * n2)
+            off = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+            self.off[size] = [max(0.1, min(k, x)) for k, x in enumerate(off, 1)]
+        self.after = {}
+        for level in self.levels.values():
+            for g, n in level.items():
+                self.after.setdefault((len(g), g[:-1]), []).append(n)
+
+    def chance(self, gram):
+        if not gram:
+            return 1 / 65536
+        rest, own = self.chance(gram[1:]), self.after.get((len(gram), gram[:-1]))
+        if not own:
+            return rest
+        off = lambda n: self.off[len(gram)][min(n, 3) - 1] if n else 0
+        n = self.levels[len(gram)].get(gram, 0)
+        return (n - off(n)) / sum(own) + sum(map(off, own)) / sum(own) * rest
+
+    def perplexity(self, text):
+        return math.exp(-sum(math.log(self.chance(g)) for g in runs(text)) / len(runs(text))) if text else None
+
+
+def test_perplexities_match_the_recursion(spark, monkeypatch):
+    rng = random.Random(9)
+    words = ["the", "cat", "sat", "É", "日本", "\U0001f600", "on\n", "a", "mat."]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(1, 40))) for _ in range(80)] + [None, "", "x", "\uffff\u8000", "zz zz"]
+    frame = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)] + [(None, "the cat", "en")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(83)], "doc_id long, quality int")
+    model = Recursion([t for i, t in enumerate(texts[:83]) if i % 3 > 0 and t])
+    for size in (1 << 24, 500):  # one shard or several
+        monkeypatch.setattr(quality, "SHARD_BYTES", size)
+        found = judge_quality(frame.repartition(3), labels).collect()
+        assert len(found) == len(texts) + 1
+        for r in found:
+            assert r.perplexity == (pytest.approx(model.perplexity(r.text), rel=1e-9) if r.text else None)
 
 
 def test_labelled_quality(spark, data_dir):
