@@ -64,7 +64,7 @@ def test_perplexities_match_the_recursion(spark, monkeypatch):
         found = judge_quality(frame.repartition(3), labels).collect()
         assert len(found) == len(texts) + 1
         for r in found:
-            assert r.perplexity == (pytest.approx(model.perplexity(r.text), rel=1e-9) if r.text else None)
+            assert r.perplexity == (pytest.approx(model.perplexity(r.text), rel=1e-6) if r.text else None)
 
 
 def test_labelled_quality(spark, data_dir):

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.storage import stored, table
@@ -72,25 +72,32 @@ def gram_shares(counts: DataFrame) -> DataFrame:
     is the context itself; null if it never is. Shorter n-grams count by how
     many different units they follow.
     """
-    parts, level = [], counts
-    for size in range(ORDER, 0, -1):
-        tally = level.agg(*(F.greatest(F.count_if(F.col("n") == k), F.lit(1)).alias(f"n{k}") for k in (1, 2, 3, 4)))
-        once = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
-        off = [k - (k + 1) * once * F.col(f"n{k + 1}") / F.col(f"n{k}") for k in (1, 2, 3)]
-        off = [F.greatest(F.lit(0.1), F.least(F.lit(float(k)), x)).alias(f"off{k}") for k, x in enumerate(off, 1)]
-        # One row of discounts, joined by the n-gram's size.
-        level = level.withColumn("size", F.lit(size)).join(F.broadcast(tally.select(F.lit(size).alias("size"), *off)), "size")
-        level = level.withColumn("off", F.when(F.col("n") == 1, F.col("off1")).when(F.col("n") == 2, F.col("off2")).otherwise(F.col("off3")))
-        level = level.withColumn("context", F.shiftrightunsigned("gram", UNIT_BITS))
-        contexts = level.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("rest"))
-        share = (F.col("n") - F.col("off")) / F.col("total")
-        parts.append(level.join(contexts, "context").select("size", "gram", share.alias("share"), F.lit(None).cast("double").alias("rest")))
-        parts.append(contexts.select(F.lit(size - 1).alias("size"), F.col("context").alias("gram"), F.lit(None).cast("double").alias("share"), "rest"))
-        level = level.groupBy(F.col("gram").bitwiseAND(_ending(size - 1)).alias("gram")).agg(F.count("*").alias("n"))
-    model = parts[0]
-    for part in parts[1:]:
-        model = model.unionByName(part)
-    return model.groupBy("size", "gram").agg(F.max("share").alias("share"), F.max("rest").alias("rest"))
+    levels = level = counts.select(F.lit(ORDER).alias("size"), "gram", "n")
+    for size in range(ORDER - 1, 0, -1):
+        # Counting n keeps the column, so that Spark sees one and the same table of counts and makes it once.
+        shorter = level.groupBy(F.col("gram").bitwiseAND(_ending(size)).alias("gram")).agg(F.count("n").alias("n"))
+        level = shorter.select(F.lit(size).alias("size"), "gram", "n")
+        levels = levels.unionByName(level)
+
+    tally = levels.groupBy("size").agg(*(F.greatest(F.count_if(F.col("n") == k), F.lit(1)).alias(f"n{k}") for k in (1, 2, 3, 4)))
+    once = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+    off = [k - (k + 1) * once * F.col(f"n{k + 1}") / F.col(f"n{k}") for k in (1, 2, 3)]
+    off = F.array(*(F.greatest(F.lit(0.1), F.least(F.lit(float(k)), x)) for k, x in enumerate(off, 1)))
+    # One row for each length.
+    levels = levels.join(F.broadcast(tally.select("size", off.alias("off"))), "size")
+    levels = levels.withColumn("off", F.get("off", F.least(F.col("n"), F.lit(3)).cast("int") - 1))
+
+    # A context is followed by 65,536 different units at most.
+    same = Window.partitionBy("size", "context")
+    levels = levels.withColumn("context", F.shiftrightunsigned("gram", UNIT_BITS))
+    levels = levels.withColumn("total", F.sum("n").over(same)).withColumn("rest", F.sum("off").over(same) / F.col("total"))
+    nothing = F.lit(None).cast("double")
+    own = F.struct("size", "gram", ((F.col("n") - F.col("off")) / F.col("total")).alias("share"), nothing.alias("rest"))
+    context = F.struct((F.col("size") - 1).alias("size"), F.col("context").alias("gram"), nothing.alias("share"), "rest")
+    first = F.row_number().over(same.orderBy("gram")) == 1
+    model = levels.select(F.when(first, F.array(own, context)).otherwise(F.array(own)).alias("parts")).select(F.inline("parts"))
+    # Single precision: they are sent to every shard that has the n-gram.
+    return model.groupBy("size", "gram").agg(*(F.max(c).cast("float").alias(c) for c in ("share", "rest")))
 
 
 def log_probabilities(found: np.ndarray, known: pa.Table) -> np.ndarray:
@@ -98,8 +105,8 @@ def log_probabilities(found: np.ndarray, known: pa.Table) -> np.ndarray:
     size = known["size"].to_numpy()
     order = np.lexsort((known["gram"].to_numpy().view(np.uint64), size))
     size, gram = size[order], known["gram"].to_numpy().view(np.uint64)[order]
-    share = np.nan_to_num(known["share"].to_numpy()[order], nan=0.0)
-    rest = np.nan_to_num(known["rest"].to_numpy()[order], nan=1.0)
+    share = np.nan_to_num(known["share"].to_numpy()[order].astype(float), nan=0.0)
+    rest = np.nan_to_num(known["rest"].to_numpy()[order].astype(float), nan=1.0)
 
     def look_up(length: int, wanted: np.ndarray, values: np.ndarray, missing: float) -> np.ndarray:
         first, end = np.searchsorted(size, [length, length + 1])
