@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tickflow.llm import mixing
-from tickflow.llm.mixing import mix_sources, mixed_documents, settle, source_targets
+from tickflow.llm.mixing import mix_sources, mixed_documents, settle, source_mix, source_targets
 
 
 def by_hand(sizes):
@@ -59,6 +59,15 @@ def test_mix_comes_near_targets(spark):
         assert sorted(map(str, rows)) == sorted(map(str, mix_sources(frame.repartition(3), block=block).collect()))
 
 
+def test_small_sources_reach_their_targets(spark, data_dir):
+    """About fifty documents each, some of them as long as all others together."""
+    taken = {}
+    for r in source_mix(spark, f"{data_dir}/sf0.01").collect():
+        taken[r.source_size, r.target] = taken.get((r.source_size, r.target), 0) + r.taken
+    assert len(taken) > 10
+    assert all(abs(words - target) <= 0.02 * target for (_, target), words in taken.items())
+
+
 def test_only_fractions_are_settled_in_blocks(spark, monkeypatch):
     """Sources due 0, 1 or 3 copies of every document never pass through a block."""
     settler = mixing._settler

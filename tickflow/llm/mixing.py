@@ -5,7 +5,8 @@ one. The cube method settles the fractions: three undecided documents at a
 time move along the direction that changes neither their number nor their
 words until one of them is in or out. What no such move can settle, a few
 documents for each block, goes on to the next round in larger company, and
-the last few of a source land one by one.
+the last few of a source land one by one. If a long one of them takes the source
+off its target, others are swapped in or out until it is near again.
 """
 
 from __future__ import annotations
@@ -60,6 +61,19 @@ def settle(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator,
     return np.array(chances)
 
 
+def swapped(taken: np.ndarray, sizes: np.ndarray, words: float) -> np.ndarray:
+    """``taken`` (0 or 1 for each document) with changes that bring its words nearer to ``words``.
+
+    The longest document that helps goes first, so few of them change.
+    """
+    taken, error = taken.copy(), taken @ sizes - words
+    for i in np.argsort(-sizes, kind="stable").tolist():
+        change = sizes[i] * (1 - 2 * taken[i])
+        if abs(error + change) < abs(error):
+            taken[i], error = 1 - taken[i], error + change
+    return taken
+
+
 def source_targets(sizes: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:
     """source, source_size and target for each source of ``sizes`` (source, size).
 
@@ -85,7 +99,9 @@ def _settler(land: bool) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
     def settle_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["place", "doc_id", "size"], ignore_index=True)
         random = np.random.default_rng([int(key[0]), int(key[1]), len(rows)])
-        rows["chance"] = settle(rows["chance"].to_numpy(), rows["size"].to_numpy(), random, land)
+        due, sizes = rows["chance"].to_numpy(), rows["size"].to_numpy()
+        settled = settle(due, sizes, random, land)
+        rows["chance"] = swapped(settled, sizes, due @ sizes) if land else settled
         return rows
 
     return settle_block
