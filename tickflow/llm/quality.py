@@ -209,8 +209,10 @@ def judge_quality(
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are not rejected, with all their columns."""
-    packed = documents.select("doc_id", "text", "lang", F.struct(*documents.columns).alias("document"))
-    return judge_quality(packed, labels, columns=["document"]).where("NOT rejected").select("document.*")
+    # Other columns may have the names of the new ones.
+    names = {c: c if c in ("doc_id", "text", "lang") else f"own_{i}" for i, c in enumerate(documents.columns)}
+    kept = judge_quality(documents.withColumnsRenamed(names), labels).where("NOT rejected")
+    return kept.select(*(F.col(new).alias(c) for c, new in names.items()))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
