@@ -21,6 +21,29 @@ def _tick(r):
     return (r.symbol, r.ts, *(None if v is None else v + 0.0 for v in (r.close, r.high, r.open, r.low, r.volume)))
 
 
+def test_spellings_of_one_name(spark, base):
+    found = defaultdict(list)
+    for r in history.tick_history(spark, base).collect():
+        if r.symbol is not None:
+            found[r.symbol].append(r.ts)
+    names = defaultdict(list)
+    for symbol in found:
+        names[history.plain_name(symbol)].append(symbol)
+    want = {}
+    for alike in names.values():
+        main = min(alike, key=lambda s: (-len(found[s]), s))
+        want |= {s: (main, len(found[s]), min(found[s]), max(found[s])) for s in alike if len(alike) > 1}
+    rows = history.symbol_spellings(spark, base).collect()
+    assert len(rows) == len(want) > 0 and {r.symbol: tuple(r)[1:] for r in rows} == want
+
+
+def test_plain_names():
+    # Made-up spellings: small letters, blanks, wide letters, a Unicode hyphen, a zero-width space.
+    for symbol in ("kvx-usd", " KVX-USD", "KVX-USD ", "\uff2b\uff36\uff38-USD", "KVX\u2010USD", "KVX-USD\u200b"):
+        assert history.plain_name(symbol) == "KVX-USD"
+    assert history.plain_name("KVY-USD") != "KVX-USD"
+
+
 def test_history_and_bars(spark, base):
     want = Counter(_tick(r) for source in SOURCES for r in source(spark, base).collect())
     rows = history.tick_history(spark, base).collect()

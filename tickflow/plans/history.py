@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tickflow.operators.staging import accepted_rows, staged_outcomes
 from tickflow.plans.decoding import classified_archive, classified_lines, classified_messages, topic_messages
@@ -57,6 +61,37 @@ def daily_bars(spark: SparkSession, base: str) -> DataFrame:
     return bars(tick_history(spark, base))
 
 
+def plain_name(symbol: str) -> str:
+    """The name that a symbol spells: wide letters, case, blanks, invisible characters and kinds of dashes aside."""
+    kept = (c for c in unicodedata.normalize("NFKC", symbol).upper() if not c.isspace() and unicodedata.category(c) != "Cf")
+    return "".join("-" if unicodedata.category(c) == "Pd" else c for c in kept)
+
+
+@F.pandas_udf(StringType())
+def _plain_names(symbols: pd.Series) -> pd.Series:
+    return symbols.map(plain_name)
+
+
+def spellings(ticks: DataFrame) -> DataFrame:
+    """The symbols whose name is spelled in several ways, each with the name's most frequent spelling.
+
+    Ticks are counted per symbol first, so names are only formed, and
+    spellings only compared, once for each symbol.
+    """
+    symbols = ticks.where("symbol IS NOT NULL").groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("ticks"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    alike = Window.partitionBy("name")
+    main = F.min(F.struct(-F.col("ticks"), F.col("symbol").alias("main"))).over(alike)["main"]
+    named = symbols.withColumn("name", _plain_names("symbol")).withColumn("main_symbol", main).withColumn("ways", F.count(F.lit(1)).over(alike))
+    return named.where("ways > 1").select("symbol", "main_symbol", "ticks", "first_ts", "last_ts")
+
+
+def symbol_spellings(spark: SparkSession, base: str) -> DataFrame:
+    """Spellings that split the totals of one symbol, over the whole history."""
+    return spellings(tick_history(spark, base))
+
+
 def health(classified: DataFrame, messages: DataFrame) -> DataFrame:
     """Messages, rejects, retries and the longest delay per partition and hour.
 
