@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import reports as R
 from tickflow.operators import windows as W
+from tickflow.operators.backtest import leader_trades
 from tickflow.operators.staging import written_report
 from tickflow.plans.decoding import (
     decode_ticks_arrival_clock,
@@ -135,6 +136,11 @@ def history_top_volume(spark: SparkSession, base: str) -> DataFrame:
     return W.top_volume(history_ticks(spark, base))
 
 
+def leader_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """What buying each reported profit leader until the next report brought, beside the whole market."""
+    return leader_trades(history_ticks(spark, base))
+
+
 # Text ------------------------------------------------------------------------
 
 

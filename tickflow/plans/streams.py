@@ -17,6 +17,7 @@ from tickflow.sources.kafka import read_topic_table, subscribe
 from tickflow.sources.tables import TICK_TOPIC, table, table_path
 from tickflow.operators import windows as W
 from tickflow.streaming import app
+from tickflow.streaming.alerts import start_alerts
 from tickflow.streaming.live import run_processing_clock_reports
 from tickflow.streaming.runner import await_all, run_until_closed
 
@@ -153,6 +154,19 @@ def live_batch_preview(spark: SparkSession, base: str) -> DataFrame:
     return app.read_preview(spark, run)
 
 
+def price_jump_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Ticks whose close is more than 5 % off the symbol's close before, found live on the arrival clock."""
+    run = run_folder(spark, "price-alerts")
+    app.prepare_run(spark, run)
+
+    def start():
+        app.start_ingest(topic_stream(spark, base), run).awaitTermination()
+        return [start_alerts(app.alert_rows(spark, run), run, app.ARRIVAL_DELAY)]
+
+    run_until_closed(spark, start, f"{run}/heartbeats", heartbeat_runs=1)
+    return app.read_alerts(spark, run)
+
+
 # Short wall-clock windows so a run closes several of them within seconds.
 DEMO_WINDOWS = {
     "moving_average": W.Windows("4 seconds", "2 seconds"),

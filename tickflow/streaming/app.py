@@ -9,6 +9,7 @@ Layout of one application run under its folder ``<run>``::
     <run>/reports/<name>/   report rows of each analysis, one folder per batch
     <run>/report_text/<name>/  the same lines as plain text
     <run>/commits/          the group's positions after every batch that was staged
+    <run>/alerts/           ticks whose price jumped, one folder per batch
     <run>/heartbeats/       end-of-input heartbeats (see tickflow.streaming.jobs)
     <run>/checkpoints/<q>/  one checkpoint per query
 
@@ -37,6 +38,7 @@ from tickflow.operators.decode import classify_messages
 from tickflow.operators.reports import batch_preview, first_of_batch
 from tickflow.session import run_folder, shared_root, use_utc
 from tickflow.sources.kafka import arrival_stamped, read_kafka
+from tickflow.streaming.alerts import ALERT_SCHEMA, start_alerts
 from tickflow.streaming.jobs import (
     ANALYSES,
     analysis_stream,
@@ -45,7 +47,7 @@ from tickflow.streaming.jobs import (
     report_stream,
     with_heartbeats,
 )
-from tickflow.streaming.runner import run_until_closed, start_batches, start_file_sink
+from tickflow.streaming.runner import run_until_closed, run_until_stopped, start_batches, start_file_sink
 
 STAGED_COLUMNS = S.MESSAGE_ID + [
     "arrival",
@@ -228,6 +230,20 @@ def committed_start(spark: SparkSession, run: str, topic: str) -> str | None:
     return None if positions.isEmpty() else O.starting_offsets(positions, topic)
 
 
+def alert_rows(spark: SparkSession, run: str, live_heartbeats: bool = False) -> DataFrame:
+    """Staged ticks and the heartbeats that go with them, as :mod:`tickflow.streaming.alerts` reads them."""
+    kind = F.when(F.col("outcome") == "heartbeat", "clock").otherwise("tick").alias("kind")
+    rows = read_staged(spark, run, beats=live_heartbeats).select(kind, *S.MESSAGE_ID, "arrival", "symbol", "close")
+    if live_heartbeats:
+        return rows
+    beats = read_heartbeats(spark, f"{run}/heartbeats").select(F.lit("clock").alias("kind"), F.col("ts").alias("arrival"))
+    return rows.unionByName(beats, allowMissingColumns=True)
+
+
+def read_alerts(spark: SparkSession, run: str) -> DataFrame:
+    return spark.read.schema(ALERT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{run}/alerts")
+
+
 def start_outputs(
     spark: SparkSession,
     run: str,
@@ -282,7 +298,7 @@ def read_preview(spark: SparkSession, run: str) -> DataFrame:
 
 
 def prepare_run(spark: SparkSession, run: str) -> None:
-    for sub in ("ingest", "heartbeats", "reports", "report_text", "preview", "commits"):
+    for sub in ("ingest", "heartbeats", "reports", "report_text", "preview", "commits", "alerts", "carried/0", "carried/1"):
         make_dirs(spark, f"{run}/{sub}")
 
 
@@ -365,18 +381,20 @@ def launch(
 def start_live(
     spark: SparkSession, messages: DataFrame, run: str, interval: str = "1 minute", delay: str = ARRIVAL_DELAY, group_id: str = "tickflow"
 ) -> list:
-    """Start ingest, the group's commits and all outputs on the arrival clock; they run until stopped."""
+    """Start ingest, the group's commits, price alerts and all outputs on the arrival clock; they run until stopped."""
     trigger = {"processingTime": interval}
     ingest = start_ingest(arrival_stamped(messages), run, "arrival", trigger, rate_heartbeats(spark))
     outputs = start_outputs(spark, run, "arrival", delay, echo=True, trigger=trigger, live_heartbeats=True)
-    return [ingest, start_commits(spark, run, group_id, trigger), *outputs]
+    alerts = start_alerts(alert_rows(spark, run, live_heartbeats=True), run, delay, trigger)
+    return [ingest, start_commits(spark, run, group_id, trigger), alerts, *outputs]
 
 
 def main(argv: list[str] | None = None) -> None:
     """``spark-submit tickflow/streaming/app.py <bootstrapServers> <topic> <groupId>``.
 
     Reads the topic live with a one-minute trigger, prints a preview of
-    every batch and writes the three reports, until stopped. The first start
+    every batch and writes the three reports, until stopped. A terminate
+    signal lets the running batches finish. The first start
     of a group reads from ``spark.tickflow.startingOffsets`` (see
     :func:`tickflow.operators.offsets.starting_offsets`), by default the latest
     offset; later ones continue from the checkpoint, or from the group's
@@ -391,11 +409,8 @@ def main(argv: list[str] | None = None) -> None:
     first = committed_start(spark, run, topic) or spark.conf.get("spark.tickflow.startingOffsets", "latest")
     queries = start_live(spark, read_kafka(spark, servers, topic, group_id, starting_offsets=first), run, group_id=group_id)
     try:
-        spark.streams.awaitAnyTermination()
+        run_until_stopped(queries)
     finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
         spark.stop()
 
 

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import signal
+import threading
+import time
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -68,6 +71,30 @@ def await_all(queries: list[StreamingQuery]) -> None:
                 q.stop()
 
 
+def run_until_stopped(queries: list[StreamingQuery], patience: float = 600) -> None:
+    """Run until the process is told to terminate or a query ends; then stop all between two batches.
+
+    A batch that takes longer than ``patience`` seconds to finish is
+    interrupted, and repeated at the next start. A query's failure is raised
+    again. Call it from the main thread, which is the one that gets signals.
+    """
+    told = threading.Event()
+    before = signal.signal(signal.SIGTERM, lambda *_: told.set())
+    try:
+        while all(q.isActive for q in queries) and not told.wait(1):
+            pass
+        deadline = time.monotonic() + patience
+        for q in queries:
+            while q.isActive and q.status["isTriggerActive"] and time.monotonic() < deadline:
+                time.sleep(0.05)
+            q.stop()
+    finally:
+        signal.signal(signal.SIGTERM, before)
+    for q in queries:
+        if q.exception():
+            raise q.exception()
+
+
 def drop_heartbeat(spark: SparkSession, folder: str, at: dt.datetime = END_OF_INPUT) -> None:
     """Write one heartbeat file into a heartbeat folder."""
     heartbeat_rows(spark, at).coalesce(1).write.mode("append").parquet(
