@@ -33,6 +33,8 @@ MARGIN = 6
 #: Sets below this size are compared in full: with few different registers,
 #: those that agree by chance can't be told from those that truly agree.
 ESTIMATED_SIZE = 64
+#: Parts to which the pairs of one node are dealt.
+PARTS = 64
 
 _DONORS = np.array([np.random.default_rng(i).permutation(BUCKETS) for i in range(BUCKETS)], np.int16)
 
@@ -170,6 +172,18 @@ def rare_shingle_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataF
     return found.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
+def with_shared_side(pairs: DataFrame, side: DataFrame, key: str) -> DataFrame:
+    """``pairs`` joined with ``side`` on ``key``, a node that may be in a large part of the pairs.
+
+    Such a node's pairs are dealt to parts by their other node, and its row of
+    ``side`` is copied to the parts that occur, so no task gets all of them.
+    """
+    other = "a" if key == "b" else "b"
+    dealt = pairs.withColumn("part", F.pmod(F.xxhash64(other), F.lit(PARTS)))
+    copied = dealt.select(key, "part").distinct().join(side, key)
+    return dealt.join(copied, [key, "part"]).drop("part")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The group of every document whose set shares ``percent`` or more with another's.
 
@@ -206,11 +220,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         """Those of the distinct pairs (a, b) that are similar enough."""
         side = lambda c: classes.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("registers").alias(f"registers_{c}"))
         fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-        likely = pairs.join(side("a"), "a").join(side("b"), "b").where(fits)
+        likely = with_shared_side(pairs.join(side("b"), "b"), side("a"), "a").where(fits)
         small = F.least("size_a", "size_b") < ESTIMATED_SIZE
         likely = likely.where(small | _likely(percent)("registers_a", "registers_b"))
         full = lambda c: sets.select(F.col("doc_id").alias(c), F.col("hashes").alias(f"hashes_{c}"))
-        both = likely.select("a", "b", "size_a", "size_b").join(full("a"), "a").join(full("b"), "b")
+        likely = likely.select("a", "b", "size_a", "size_b")
+        both = with_shared_side(likely.join(full("b"), "b"), full("a"), "a")
         common = F.size(F.array_intersect("hashes_a", "hashes_b"))
         return both.where(common * 100 >= (F.col("size_a") + F.col("size_b") - common) * percent).select("a", "b")
 
