@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force as ref
+from tickflow.functions.numbers import steady_sum
 from tickflow.operators import windows as W
 from tickflow.operators.backtest import leader_trades
 from tickflow.plans import analyses
@@ -44,6 +48,15 @@ def test_trades_follow_the_leaders(spark, request, tables):
         assert r.market_growth == (pytest.approx(sum(growth.values()) / len(growth)) if growth else None)
 
 
+def test_sums_do_not_depend_on_the_order(spark):
+    # Made-up values of very different sizes, so that plain sums depend on the order.
+    pick = random.Random(4)
+    values = [pick.uniform(-1, 1) * 10.0 ** pick.randrange(-6, 12) for _ in range(5000)]
+    total = lambda rows: spark.createDataFrame([(v,) for v in rows], "v double").agg(steady_sum(F.col("v"))).first()[0]
+    assert total(values) == total(sorted(values)) == total(sorted(values, key=abs)) == pytest.approx(math.fsum(values), rel=1e-15)
+    assert total([1e300, 1.0, None]) == 1e300 and total([None]) is None and total([]) is None
+
+
 def test_a_free_symbol_has_no_growth(spark):
     # Made-up prices: bought for nothing, so no growth can be stated.
     at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)

@@ -1,4 +1,4 @@
-"""Number handling: lenient price parsing and Java's double notation."""
+"""Number handling: lenient price parsing, Java's double notation, and sums that any order of rows gives."""
 
 from __future__ import annotations
 
@@ -94,3 +94,14 @@ def java_double_text(x: Column) -> Column:
         .when(suspicious, _searched_java_text(x))
         .otherwise(text)
     )
+
+
+def steady_sum(value: Column) -> Column:
+    """The sum of doubles, the same in every bit however the rows are partitioned.
+
+    Values are added as decimals of 18 places, which add up exactly in any
+    order. A group with values or a sum beyond 10^20 gets the plain sum.
+    """
+    exact = value.try_cast("decimal(38,18)")
+    whole = F.when(F.count(exact) == F.count(value), F.try_sum(exact).cast("double"))
+    return F.coalesce(whole, F.sum(value))

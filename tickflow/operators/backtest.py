@@ -4,7 +4,8 @@ A leader is bought when its window closes and sold at the next report, one
 slide later. Both prices, and the profit that made it the leader, come from
 sums and last prices per pane of one slide: a window of two slides is two
 panes, and the pane after it holds the selling price. So every tick is
-counted once, and no symbol's history is searched for a price.
+counted once, and no symbol's history is searched for a price. Sums don't
+depend on the order of the rows, so a back-test can be repeated bit by bit.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.numbers import round_half_up
+from tickflow.functions.numbers import round_half_up, steady_sum
 
 PANE = "5 minutes"
 
@@ -24,7 +25,7 @@ def panes(ticks: DataFrame) -> DataFrame:
     """
     last = F.min(F.struct(-F.unix_micros("ts"), "close"))["close"]
     return ticks.groupBy("symbol", F.window("ts", PANE).alias("pane")).agg(
-        F.sum("open").alias("sum_open"), F.sum("close").alias("sum_close"), last.alias("last_close")
+        steady_sum(F.col("open")).alias("sum_open"), steady_sum(F.col("close")).alias("sum_close"), last.alias("last_close")
     )
 
 
@@ -56,7 +57,9 @@ def leader_trades(ticks: DataFrame) -> DataFrame:
     """
     rank = F.lit(0.0) - round_half_up(F.col("profit"), 6)
     best = F.min(F.struct(rank.alias("rank"), "symbol", "buy_price", "sell_price", "growth")).alias("best")
-    windows = window_trades(ticks).groupBy("window_end").agg(best, F.avg("growth").alias("market_growth"))
+    growths = F.count("growth")
+    market = F.when(growths > 0, steady_sum(F.col("growth")) / growths)
+    windows = window_trades(ticks).groupBy("window_end").agg(best, market.alias("market_growth"))
     start = (F.col("window_end") - 2 * F.expr(f"INTERVAL {PANE}")).alias("window_start")
     return windows.select(
         start, "window_end", "best.symbol", "best.buy_price", "best.sell_price", "best.growth", "market_growth"
