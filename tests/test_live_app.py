@@ -6,7 +6,9 @@ import datetime as dt
 import json
 import tempfile
 import time
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickflow.operators import reports as R
@@ -15,6 +17,7 @@ from tickflow.operators.decode import accepted, classify_messages
 from tickflow.schema import MESSAGE_SCHEMA
 from tickflow.sources.kafka import arrival_stamped, read_topic_table
 from tickflow.streaming import app
+from tickflow.streaming.clock import read_all
 from tickflow.streaming.jobs import read_heartbeats
 from tickflow.streaming.runner import await_all, drop_heartbeat
 
@@ -76,14 +79,17 @@ def test_backlog_after_downtime_is_reported_once(spark):
     assert _reported(spark, run) == _expected(ticks, end)
 
 
-def test_live_clock_counts_old_messages(spark):
-    """Messages half an hour old at the first start, with the real clock running."""
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_backlog_is_reported_alike_for_any_batch_size(spark, files_per_batch):
+    """One partition is read to its end before the other begins, hours behind it; the real clock runs."""
     run, topic = _run(spark), tempfile.mkdtemp()
     now = dt.datetime.now(dt.timezone.utc)
-    messages = _messages(spark, now - dt.timedelta(minutes=50), 20)
-    messages.write.mode("append").parquet(topic)
-    want = _expected(accepted(classify_messages(messages, clock="arrival")), now)
-    queries = app.start_live(spark, read_topic_table(spark, topic, streaming=True), run, "1 second")
+    for partition, hours in ((0, 1), (0, 4), (1, 5), (1, 3)):
+        messages = _messages(spark, now - dt.timedelta(hours=hours), 20, 100 * hours).coalesce(1)
+        messages.withColumn("partition", F.lit(partition)).write.mode("append").parquet(topic)
+    want = _expected(accepted(classify_messages(read_topic_table(spark, topic), clock="arrival")), now)
+    messages = read_topic_table(spark, topic, streaming=True, max_files_per_trigger=files_per_batch)
+    queries = app.start_live(spark, messages, run, "1 second")
     try:
         deadline = time.time() + 90
         while time.time() < deadline and all(q.isActive for q in queries):
@@ -99,6 +105,15 @@ def test_live_clock_counts_old_messages(spark):
     assert _reported(spark, run) == want
 
 
+def test_clock_waits_for_messages_left_unread():
+    def source(end, latest, rows=5):
+        return SimpleNamespace(endOffset=end, latestOffset=str(latest), numInputRows=rows)
+
+    assert read_all(source('{"t":{"0":7,"1":3}}', '{"t":{"1":3,"0":7}}'))
+    assert not read_all(source('{"t":{"0":7,"1":3}}', '{"t":{"0":7,"1":4}}'))
+    assert read_all(source('{"logOffset":2}', None, rows=0)) and not read_all(source('{"logOffset":2}', None))
+
+
 def test_messages_stamped_by_producers_count_when_read(spark):
     """Stamped hours before they are read, long after the windows of that time closed."""
     run, topic, clock = _run(spark), tempfile.mkdtemp(), tempfile.mkdtemp()

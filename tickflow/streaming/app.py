@@ -11,16 +11,17 @@ Layout of one application run under its folder ``<run>``::
     <run>/commits/          the group's positions after every batch that was staged
     <run>/alerts/           ticks whose price jumped, one folder per batch
     <run>/heartbeats/       end-of-input heartbeats (see tickflow.streaming.jobs)
+    <run>/clock/            a mark for every batch of a live run
     <run>/checkpoints/<q>/  one checkpoint per query
 
 The topic is read once, by the ingest query. Every output reads the staged
 ingest table as a stream with its own checkpoint, so the outputs share one
 decode and one arrival stamp, and each can be restarted on its own.
 
-A live run also stages the wall clock, as heartbeats in the same batches as
-the messages. The outputs therefore never see a time before the messages
-that reached the broker until then, and a backlog read after downtime is
-reported in full.
+A live run also stages its clock, as heartbeats that say up to when the topic
+has been read (see :mod:`tickflow.streaming.clock`). Windows close by that clock
+alone, so a backlog read after downtime is reported in full, in however many
+batches it is read.
 """
 
 from __future__ import annotations
@@ -39,10 +40,10 @@ from tickflow.operators.reports import batch_preview, first_of_batch
 from tickflow.session import run_folder, shared_root, use_utc
 from tickflow.sources.kafka import arrival_stamped, read_kafka
 from tickflow.streaming.alerts import ALERT_SCHEMA, start_alerts
+from tickflow.streaming.clock import keep_clock
 from tickflow.streaming.jobs import (
     ANALYSES,
     analysis_stream,
-    rate_heartbeats,
     read_heartbeats,
     report_stream,
     with_heartbeats,
@@ -111,8 +112,7 @@ def start_ingest(
     """The one query that reads the topic: decode and stage, exactly once.
 
     ``beats`` is a stream of heartbeats to stage along with the messages.
-    Each batch must then read all messages available, so the source's batch
-    size stays unlimited: a heartbeat says that everything before it is staged.
+    A heartbeat says that everything before it is staged, in this batch or earlier ones.
     """
     staged = classified_for_staging(messages, clock)
     if beats is not None:
@@ -269,8 +269,9 @@ def start_outputs(
         )
     for name in analyses:
         beats = None if live_heartbeats else read_heartbeats(spark, f"{run}/heartbeats")
-        ticks = with_heartbeats(staged_ticks(read_staged(spark, run, beats=live_heartbeats), clock), beats)
-        lines = report_stream(ticks, name, delay)
+        staged = read_staged(spark, run, beats=live_heartbeats)
+        read_until = staged_ticks(staged.where("outcome = 'heartbeat'"), clock) if live_heartbeats else None
+        lines = report_stream(with_heartbeats(staged_ticks(staged, clock), beats), name, delay, clock=read_until)
         queries.append(
             start_batches(lines, report_handler(run, name), f"{run}/checkpoints/{name}", trigger)
         )
@@ -298,7 +299,7 @@ def read_preview(spark: SparkSession, run: str) -> DataFrame:
 
 
 def prepare_run(spark: SparkSession, run: str) -> None:
-    for sub in ("ingest", "heartbeats", "reports", "report_text", "preview", "commits", "alerts", "carried/0", "carried/1"):
+    for sub in ("ingest", "heartbeats", "reports", "report_text", "preview", "commits", "alerts", "clock", "carried/0", "carried/1"):
         make_dirs(spark, f"{run}/{sub}")
 
 
@@ -383,7 +384,9 @@ def start_live(
 ) -> list:
     """Start ingest, the group's commits, price alerts and all outputs on the arrival clock; they run until stopped."""
     trigger = {"processingTime": interval}
-    ingest = start_ingest(arrival_stamped(messages), run, "arrival", trigger, rate_heartbeats(spark))
+    marks = read_heartbeats(spark, f"{run}/clock")
+    ingest = start_ingest(arrival_stamped(messages), run, "arrival", trigger, marks)
+    keep_clock(spark, ingest, f"{run}/clock")
     outputs = start_outputs(spark, run, "arrival", delay, echo=True, trigger=trigger, live_heartbeats=True)
     alerts = start_alerts(alert_rows(spark, run, live_heartbeats=True), run, delay, trigger)
     return [ingest, start_commits(spark, run, group_id, trigger), alerts, *outputs]
@@ -398,7 +401,8 @@ def main(argv: list[str] | None = None) -> None:
     of a group reads from ``spark.tickflow.startingOffsets`` (see
     :func:`tickflow.operators.offsets.starting_offsets`), by default the latest
     offset; later ones continue from the checkpoint, or from the group's
-    commits if the checkpoint was removed.
+    commits if the checkpoint was removed. A backlog is read in batches of at most
+    ``spark.tickflow.maxOffsetsPerTrigger`` messages, if that is set.
     """
     servers, topic, group_id = launch_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("tick-analysis").getOrCreate()
@@ -407,7 +411,9 @@ def main(argv: list[str] | None = None) -> None:
     run = f"{shared_root(spark)}/tick-app/{group_id}"
     prepare_run(spark, run)
     first = committed_start(spark, run, topic) or spark.conf.get("spark.tickflow.startingOffsets", "latest")
-    queries = start_live(spark, read_kafka(spark, servers, topic, group_id, starting_offsets=first), run, group_id=group_id)
+    most = int(spark.conf.get("spark.tickflow.maxOffsetsPerTrigger", "0")) or None
+    messages = read_kafka(spark, servers, topic, group_id, starting_offsets=first, max_offsets_per_trigger=most)
+    queries = start_live(spark, messages, run, group_id=group_id)
     try:
         run_until_stopped(queries)
     finally:

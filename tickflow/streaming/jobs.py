@@ -79,14 +79,26 @@ def with_heartbeats(ticks: DataFrame, heartbeats: DataFrame | None) -> DataFrame
     return flat if heartbeats is None else flat.unionByName(heartbeats.select(*TICK_COLUMNS))
 
 
+def watermarked(ticks: DataFrame, delay: str, clock: DataFrame | None = None) -> DataFrame:
+    """``ticks`` with a watermark on ``ts``, which never passes the newest row of ``clock`` if there is one.
+
+    Spark takes the lowest watermark of streams that are put together. ``ticks``
+    should hold the clock's rows too, or the watermark stops at the newest tick.
+    """
+    marked = ticks.withWatermark("ts", delay)
+    return marked if clock is None else marked.unionByName(clock.select(*ticks.columns).withWatermark("ts", delay))
+
+
 def _real(per_window: DataFrame) -> DataFrame:
     """Drop heartbeat-only groups after aggregating."""
     return per_window.where(F.col("_n") > 0).drop("_n")
 
 
-def moving_average_stream(ticks: DataFrame, delay: str, windows: W.Windows = W.SLIDING) -> DataFrame:
+def moving_average_stream(
+    ticks: DataFrame, delay: str, windows: W.Windows = W.SLIDING, clock: DataFrame | None = None
+) -> DataFrame:
     agg = W.window_aggregate(
-        ticks.withWatermark("ts", delay),
+        watermarked(ticks, delay, clock),
         windows,
         [(F.sum("close") / F.lit(10.0)).alias("avg_close"), F.count("close").alias("_n")],
         pre_windowed=False,
@@ -95,9 +107,11 @@ def moving_average_stream(ticks: DataFrame, delay: str, windows: W.Windows = W.S
     return W.flatten(_real(agg))
 
 
-def top_profit_stream(ticks: DataFrame, delay: str, windows: W.Windows = W.SLIDING) -> DataFrame:
+def top_profit_stream(
+    ticks: DataFrame, delay: str, windows: W.Windows = W.SLIDING, clock: DataFrame | None = None
+) -> DataFrame:
     agg = W.window_aggregate(
-        ticks.withWatermark("ts", delay),
+        watermarked(ticks, delay, clock),
         windows,
         [(F.sum("close") - F.sum("open") + F.lit(0.0)).alias("profit"), F.count("close").alias("_n")],
         pre_windowed=False,
@@ -106,9 +120,11 @@ def top_profit_stream(ticks: DataFrame, delay: str, windows: W.Windows = W.SLIDI
     return W.window_leader(_real(agg), "profit")
 
 
-def top_volume_stream(ticks: DataFrame, delay: str, windows: W.Windows = W.TUMBLING) -> DataFrame:
+def top_volume_stream(
+    ticks: DataFrame, delay: str, windows: W.Windows = W.TUMBLING, clock: DataFrame | None = None
+) -> DataFrame:
     agg = W.window_aggregate(
-        ticks.withWatermark("ts", delay),
+        watermarked(ticks, delay, clock),
         windows,
         [F.sum(F.abs("volume")).alias("volume"), F.count("close").alias("_n")],
         pre_windowed=False,
@@ -118,7 +134,7 @@ def top_volume_stream(ticks: DataFrame, delay: str, windows: W.Windows = W.TUMBL
 
 
 def analysis_stream(
-    ticks: DataFrame, analysis: str, delay: str, windows: W.Windows | None = None
+    ticks: DataFrame, analysis: str, delay: str, windows: W.Windows | None = None, clock: DataFrame | None = None
 ) -> DataFrame:
     """One of the three analyses on a (heartbeat-carrying) tick stream."""
     builders = {
@@ -127,15 +143,15 @@ def analysis_stream(
         "top_volume": top_volume_stream,
     }
     if windows is None:
-        return builders[analysis](ticks, delay)
-    return builders[analysis](ticks, delay, windows)
+        return builders[analysis](ticks, delay, clock=clock)
+    return builders[analysis](ticks, delay, windows, clock)
 
 
 def report_stream(
-    ticks: DataFrame, analysis: str, delay: str, windows: W.Windows | None = None
+    ticks: DataFrame, analysis: str, delay: str, windows: W.Windows | None = None, clock: DataFrame | None = None
 ) -> DataFrame:
     """An analysis stream turned into its report lines."""
-    rows = analysis_stream(ticks, analysis, delay, windows)
+    rows = analysis_stream(ticks, analysis, delay, windows, clock)
     reporters = {
         "moving_average": report_moving_average,
         "top_profit": report_top_profit,
