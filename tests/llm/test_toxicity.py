@@ -1,6 +1,6 @@
 import numpy as np
 
-from tickflow.llm.toxicity import document_toxicity, fit, harmless_documents, toxicity, train
+from tickflow.llm.toxicity import ToxicityModel, document_toxicity, fit, harmless_documents, toxicity, train
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -23,6 +23,15 @@ def test_swaps_level_the_groups():
     assert fair[0] + fair[1] + bias > 0 > fair[1] + bias
 
 
+def test_scores_match_plain_sums(spark):
+    """A feature counts once in a text, however many of its words have it."""
+    model = ToxicityModel({"grumb": 2.0, "grum*": 0.5, "walk": -1.0}, -0.25)
+    sums = {"Grumb grumbly GRUMB": 2.25, "we walk": -1.25, "grumpy walks": -0.25 + 0.5, "": -0.25, "grumble, walk": -0.75}
+    rows = spark.createDataFrame([(t,) for t in sums], "text string").select("text", toxicity("text", model).alias("score"))
+    for row in rows.collect():
+        assert np.isclose(row.score, 1 / (1 + np.exp(-sums[row.text])))
+
+
 def test_odd_rows(spark):
     # Made-up texts; "grumb" stands for an insult.
     rows = [(i, "you grumb and women" if i % 2 else "good men walk", i) for i in range(80)]

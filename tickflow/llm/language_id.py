@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.storage import stored, table
@@ -22,8 +22,6 @@ from tickflow.llm.storage import stored, table
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_RUN = 5
 DOCUMENTS_PER_LANGUAGE = 4000
-WORDS_PER_LANGUAGE = 50_000
-RUNS_PER_LANGUAGE = 10_000
 UNKNOWN = "und"
 
 
@@ -73,8 +71,8 @@ def train(documents: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANG
     """Learns from the columns text and lang; rows without either are left out.
 
     About ``documents_per_language`` texts of each language are used, chosen
-    by a hash of the text, and the most frequent words and letter runs of each
-    language are kept, so the model's size has a bound.
+    by a hash of the text, which bounds the size of the model. All their words
+    and letter runs are kept.
     """
     labelled = documents.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
@@ -96,12 +94,7 @@ def train(documents: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANG
     runs = words.select("lang", F.explode(F.flatten(F.transform(lengths, cut))).alias("item"), "n")
     runs = runs.groupBy("lang", "item").agg(F.sum("n").alias("n"))
 
-    def most(items: DataFrame, group: list, limit: int) -> pd.DataFrame:
-        order = Window.partitionBy("lang", *group).orderBy(F.desc("n"), "item")
-        return items.withColumn("place", F.row_number().over(order)).where(F.col("place") <= limit).select("lang", "item", "n").toPandas()
-
-    known = most(words, [], WORDS_PER_LANGUAGE)
-    parts = most(runs, [F.length("item")], RUNS_PER_LANGUAGE)
+    known, parts = words.toPandas(), runs.toPandas()
     languages = sorted(set(known["lang"]))
     tables, places, start = [], [], 0
     for items, kinds in ((known, lambda s: s.str.len() * 0), (parts, lambda s: s.str.len())):

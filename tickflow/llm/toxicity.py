@@ -23,7 +23,6 @@ from tickflow.llm.storage import stored, table
 WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5)
 LABELLED_DOCUMENTS = 20_000
-FEATURES = 2000
 #: A feature is used if it is in so many labelled documents, and its toxic ones
 #: are so many standard errors off their expected number.
 LEAST_DOCUMENTS = 4
@@ -111,8 +110,7 @@ def train(documents: DataFrame, labels: DataFrame, labelled_documents: int = LAB
     counts = sample.mapInPandas(count, "feature string, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     n, rate = F.col("clean") + F.col("toxic"), toxic / (clean + toxic)
     evidence = F.abs(F.col("toxic") - n * rate) / F.sqrt(n * rate * (1 - rate))
-    best = counts.withColumn("evidence", evidence).where(((F.col("evidence") >= LEAST_EVIDENCE) & (n >= LEAST_DOCUMENTS)) | F.col("feature").isin(list(SWAPS)))
-    best = best.orderBy(~F.col("feature").isin(list(SWAPS)), F.desc("evidence"), "feature").limit(FEATURES)
+    best = counts.where(((evidence >= LEAST_EVIDENCE) & (n >= LEAST_DOCUMENTS)) | F.col("feature").isin(list(SWAPS)))
     names = sorted(r.feature for r in best.select("feature").collect())
     place = {name: i for i, name in enumerate(names)}
 
