@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,22 +96,22 @@ def train(documents: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANG
     runs = words.select("lang", F.explode(F.flatten(F.transform(lengths, cut))).alias("item"), "n")
     runs = runs.groupBy("lang", "item").agg(F.sum("n").alias("n"))
 
-    known, parts = words.toPandas(), runs.toPandas()
-    languages = sorted(set(known["lang"]))
+    languages = sorted(r.lang for r in words.select("lang").distinct().collect())
     tables, places, start = [], [], 0
-    for items, kinds in ((known, lambda s: s.str.len() * 0), (parts, lambda s: s.str.len())):
-        names = sorted(set(items["item"]))
-        place = {name: i for i, name in enumerate(names)}
+    for items, by_length in ((words, False), (runs, True)):
+        found = items.toArrow()  # stays out of Python objects, as it has a row for each language of an item
+        coded = found["item"].combine_chunks().dictionary_encode()
+        names = coded.dictionary
         counts = np.zeros((len(names), len(languages)))
-        counts[items["item"].map(place).to_numpy(int), items["lang"].map({v: i for i, v in enumerate(languages)}).to_numpy(int)] = items["n"]
-        kind = kinds(pd.Series(names, dtype=object)).to_numpy(int) if names else np.empty(0, int)
+        counts[coded.indices.to_numpy(), pc.index_in(found["lang"], pa.array(languages, pa.string())).to_numpy()] = found["n"].to_numpy()
+        kind = pc.utf8_length(names).to_numpy() * by_length
         for k in np.unique(kind):
             own = counts[kind == k] + 0.5
             counts[kind == k] = np.log(own / own.sum(axis=0))
-        tables.append(counts)
-        places.append({name: i + start for name, i in place.items()})
+        tables.append(counts.astype(np.float32))
+        places.append({name.as_py(): i for i, name in enumerate(names, start)})
         start += len(names)
-    return LanguageModel(languages, places[0], places[1], np.concatenate(tables).astype(np.float32))
+    return LanguageModel(languages, places[0], places[1], np.concatenate(tables))
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
