@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import tempfile
 import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -189,3 +190,18 @@ def test_processing_clock_reports_every_message(spark, small):
     averages = lines.select(F.regexp_extract("line", r" is (\S+)$", 1).cast("double").alias("v")).agg(F.sum("v")).first()[0]
     closes = analyses.arrival_ticks(spark, small).agg(F.sum("close")).first()[0]
     assert abs(averages - 2 * closes / 10) <= 1e-6 * closes
+
+
+def test_restarted_run_reads_a_day_at_once(spark, small, tmp_path, monkeypatch):
+    """Batches follow the days of the topic, however many files it comes in."""
+    from tickflow.plans import streams
+    from tickflow.sources.tables import table
+
+    messages = table(spark, small, "tick_messages")
+    messages.repartition(3).write.parquet(str(tmp_path / "tick_messages.parquet"))
+    run = _run(spark)
+    monkeypatch.setattr(streams, "run_folder", lambda *_: run)
+    reported = streams.resume_after_restart(spark, str(tmp_path)).count()
+    assert reported == streams.tick_analysis_app(spark, small).count()
+    days = messages.where("topic = 'market.ticks'").select(F.to_date("timestamp")).distinct().count()
+    assert 2 <= sum(p.name.isdigit() for p in Path(run, "checkpoints/ingest/commits").iterdir()) <= days
