@@ -53,3 +53,15 @@ def test_read_tick_files(spark):
     reasons = {r["line_no"]: r["reason"] for r in classified.collect()}
     assert reasons == {1: None, 3: "malformed_json", 4: None}
     assert accepted_lines(classified).count() == 2
+
+
+def test_only_the_last_newline_ends_a_file(spark):
+    from tickflow.sources.files import read_tick_files
+
+    folder = tempfile.mkdtemp(prefix="tickflow-feed-")
+    texts = {"a": "", "b": "\n", "c": "x", "d": "x\n", "e": "x\n\n", "f": "\nx\r\n"}
+    for name, text in texts.items():
+        with open(f"{folder}/{name}.jsonl", "w", newline="") as f:
+            f.write(text)
+    got = sorted((r.file[0], r.line_no, r.value) for r in read_tick_files(spark, folder).collect())
+    assert got == [("b", 1, ""), ("c", 1, "x"), ("d", 1, "x"), ("e", 1, "x"), ("e", 2, ""), ("f", 1, ""), ("f", 2, "x\r")]

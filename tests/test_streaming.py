@@ -227,3 +227,16 @@ def test_waiting_files_are_read_in_one_batch(spark, small):
     folder_results(spark, f"{run}/feed", run)
     # The last two batches close the windows.
     assert sorted(n for n in os.listdir(f"{run}/checkpoints/sums/commits") if n.isdigit()) == ["0", "1", "2"]
+
+
+def test_open_windows_are_kept_in_few_parts(spark):
+    """Each part is written to the checkpoint in every batch, also when it is empty."""
+    from tickflow.streaming.file_feed import state_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for setting, parts in (("200", 32), ("4", 4)):
+            spark.conf.set("spark.sql.shuffle.partitions", setting)
+            assert state_partitions(spark) == parts
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

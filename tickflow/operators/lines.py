@@ -22,7 +22,8 @@ QUARANTINE_LINE_COLUMNS = LINE_ID + ["value", "reason"]
 
 def clean_line(value) -> F.Column:
     """Drop one leading byte-order mark and the trailing white space."""
-    return F.regexp_replace(F.regexp_replace(value, "^\ufeff", ""), r"\s+$", "")
+    text = F.when(value.startswith("\ufeff"), F.substring(value, 2, 2**31 - 1)).otherwise(value)
+    return F.rtrim(text, F.lit(" \t\n\v\f\r"))
 
 
 def classify_lines(lines: DataFrame, strict: bool = True) -> DataFrame:

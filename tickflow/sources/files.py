@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def _relative_path(folder: str):
     """Column: ``_metadata.file_path`` relative to ``folder``."""
@@ -24,14 +26,12 @@ def _relative_path(folder: str):
 
 def split_lines(files: DataFrame, folder: str) -> DataFrame:
     """Whole-file text rows to one row per line, numbered from 1."""
-    lines = files.select(
-        _relative_path(folder).alias("file"),
-        F.split(F.col("value"), "\n", -1).alias("_lines"),
-    )
-    exploded = lines.select("file", F.size("_lines").alias("_n"), F.posexplode("_lines"))
-    # A file that ends in a newline has no line after it.
-    last_empty = (F.col("pos") == F.col("_n") - 1) & (F.col("col") == "")
-    return exploded.where(~last_empty).select(
+    text = F.col("value")
+    # A file that ends in a newline has no line after it. It is cut off before
+    # the text is split, so that no row has to carry all lines of its file.
+    body = F.when(text.endswith("\n"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+    lines = files.select(_relative_path(folder).alias("file"), F.when(text != "", F.split(body, "\n", -1)).alias("_lines"))
+    return lines.select("file", F.posexplode("_lines")).select(
         "file",
         (F.col("pos") + 1).cast("bigint").alias("line_no"),
         F.col("col").alias("value"),
@@ -75,23 +75,21 @@ def write_tick_files(lines: DataFrame, folder: str) -> None:
     in_order = lines.select(F.col("file").alias("name"), "line_no", "value").repartition("name").sortWithinPartitions("name", "line_no")
     in_order.select("name", "value").write.partitionBy("name").text(parts)
 
-    written = spark.read.schema("value string, name string").text(parts)
-    paths = written.select("name", F.col("_metadata.file_path").alias("path")).distinct().orderBy("name")
-    for second, row in enumerate(paths.toLocalIterator(), 1):
-        set_order(spark, row["path"], second, f"{folder}/{row['name']}")
-
-
-def set_order(spark: SparkSession, uri: str, second: int, name: str | None = None) -> None:
-    """Let a stream take the file at ``uri`` as the ``second``-th, after moving it to ``name`` if given."""
+    # Only the paths are read, not what the files hold.
+    written = spark.read.format("binaryFile").schema(f"{BINARY_FILE}, name string").load(parts)
+    paths = written.select("name", F.col("_metadata.file_path").alias("path")).orderBy("name")
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
-    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if name:
-        target = jvm.org.apache.hadoop.fs.Path(name)
-        store.mkdirs(target.getParent())
-        if not store.rename(path, target):
-            raise RuntimeError(f"could not write {name}")
-        path = target
-    store.setTimes(path, second * 1000, -1)
-    if store.getFileStatus(path).getModificationTime() != second * 1000:
-        raise RuntimeError(f"the store of {uri} keeps no modification times, so files can't be fed in order")
+    hadoop_path, conf = jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration()
+    store = hadoop_path(folder).getFileSystem(conf)
+    made = set()
+    for second, row in enumerate(paths.toLocalIterator(), 1):
+        target = hadoop_path(f"{folder}/{row['name']}")
+        parent = row["name"].rpartition("/")[0]
+        if parent not in made:
+            store.mkdirs(target.getParent())
+            made.add(parent)
+        if not store.rename(hadoop_path(jvm.java.net.URI(row["path"])), target):
+            raise RuntimeError(f"could not write {folder}/{row['name']}")
+        store.setTimes(target, second * 1000, -1)
+        if store.getFileStatus(target).getModificationTime() != second * 1000:
+            raise RuntimeError(f"the store of {folder} keeps no modification times, so files can't be fed in order")
