@@ -204,3 +204,23 @@ def test_archive_matches_brute_force(spark, odd):
     assert sorted(expected, key=key) == sorted(
         [(g["symbol"], g["timestamp"], g["reason"]) for g in got], key=key
     )
+
+
+def test_each_message_is_parsed_three_times(spark):
+    """Once for its keys, once for its own fields and once for its prices."""
+    from tickflow.operators.lines import classify_lines
+
+    lines = spark.createDataFrame([("a", 1, "{}")], "file string, line_no long, value string")
+    plan = classify_lines(lines)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("from_json(") + plan.count("json_object_keys(") == 3
+
+
+def test_repeated_keys_keep_their_last_value(spark):
+    """Made-up lines whose prices come twice."""
+    from tickflow.operators.lines import classify_lines
+
+    line = '{"symbol":"A","timestamp":"2025-03-03 00:00:00","priceData":{"close":1,"open":2,"volume":3,%s}}'
+    rows = [("a", i, line % last) for i, last in enumerate(['"close":4', '"close":null', '"close":"x"', '"other":1'])]
+    got = classify_lines(spark.createDataFrame(rows, "file string, line_no long, value string")).orderBy("line_no").collect()
+    assert [r.reason for r in got] == [None, "missing_field", "bad_number", "unknown_key"]
+    assert (got[0].close, got[0].open, got[0].high) == (4.0, 2.0, None)

@@ -146,6 +146,18 @@ def test_file_feed_matches_brute_force_and_restarts(spark, small):
     assert spark.read.parquet(f"{run}/quarantine").count() == classify_lines(lines).where("reason IS NOT NULL").count()
 
 
+def test_exported_files_keep_their_name_once(spark):
+    from tickflow.plans.file_feed import export_files
+
+    run = _folder()
+    rows = [("dt=2025-03-03/a b.jsonl", 1, "x"), ("dt=2025-03-03/a b.jsonl", 2, ""), ("007", 1, "y")]
+    export_files(spark.createDataFrame(rows, "file string, line_no long, value string"), f"{run}/files")
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{run}/files")
+    assert stored.columns == ["line_no", "value"]
+    back = spark.read.schema("line_no long, value string, file string").parquet(f"{run}/files")
+    assert sorted((r.file, r.line_no, r.value) for r in back.collect()) == sorted(rows)
+
+
 def _leaders(sums):
     """The best symbol of each window: largest rounded sum, then the smallest symbol, null first."""
     best = {}

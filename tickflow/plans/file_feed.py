@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickflow.operators import windows as W
 from tickflow.plans.late import moving_average_of, top_profit_of, top_volume_of
@@ -12,20 +11,25 @@ from tickflow.sources.files import read_tick_files, write_tick_files
 from tickflow.sources.tables import table
 from tickflow.streaming.file_feed import file_feed_results, file_feed_sums
 
-LINES_SCHEMA = "file string, line_no long, value string"
+# The file comes last: it is read from the folder's name.
+LINES_SCHEMA = "line_no long, value string, file string"
 
 
 def export_files(lines: DataFrame, folder: str) -> None:
-    """Write the lines of each dropped file to a file of its own."""
-    lines.withColumn("name", F.col("file")).repartition("name").write.partitionBy("name").parquet(folder)
+    """Write the lines of each dropped file to a file of its own.
+
+    The file's name is kept once, in its folder's name, not beside every line.
+    Lines hardly repeat, so no dictionary of them is built.
+    """
+    by_file = lines.select("line_no", "value", "file").repartition("file")
+    by_file.write.partitionBy("file").option("parquet.enable.dictionary", "false").parquet(folder)
 
 
 def feed_sums(spark: SparkSession, run: str, windows: W.Windows) -> DataFrame:
     """Window sums over the files exported to ``run``, those read before excepted."""
 
     def read_lines() -> DataFrame:
-        reader = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true")
-        return reader.option("maxFileAge", "36500d").parquet(f"{run}/files")
+        return spark.readStream.schema(LINES_SCHEMA).option("maxFileAge", "36500d").parquet(f"{run}/files")
 
     return file_feed_sums(spark, read_lines, run, windows)
 
